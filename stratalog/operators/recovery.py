@@ -69,7 +69,7 @@ def _rows_at_latest_second(log: DataFrame, at=None) -> DataFrame:
     """Every row at its object's greatest eventtime (not after ``at`` if given)."""
     scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
     latest = scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"))
-    return scoped.join(latest, OBJECT + ["eventtime"], "left_semi")
+    return scoped.join(latest, OBJECT + ["eventtime"], "left_semi").select(*scoped.columns)
 
 
 def state_as_of(log: DataFrame, at) -> DataFrame:

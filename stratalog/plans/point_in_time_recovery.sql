@@ -1,4 +1,4 @@
--- Recovery plan at 2026-03-15T00:00:00Z over all buckets, conflicts reported, deletes kept.
+-- Recovery plan at 2026-03-20T00:00:00Z over all buckets, conflicts reported, deletes kept.
 WITH ev AS (
     SELECT bucketname, key, coalesce(version, 'null') AS version, eventname, eventtime,
            ltrim(upper(coalesce(sequencer, '')), '0') AS seqhex
@@ -7,10 +7,10 @@ WITH ev AS (
 ),
 obj AS (
     SELECT bucketname, key,
-           max(eventtime) FILTER (WHERE eventtime <= TIMESTAMPTZ '2026-03-15 00:00:00+00') AS t_at,
+           max(eventtime) FILTER (WHERE eventtime <= TIMESTAMPTZ '2026-03-20 00:00:00+00') AS t_at,
            max(eventtime) AS t_now
     FROM ev GROUP BY bucketname, key
-    HAVING max(eventtime) > TIMESTAMPTZ '2026-03-15 00:00:00+00'
+    HAVING max(eventtime) > TIMESTAMPTZ '2026-03-20 00:00:00+00'
 ),
 ranked AS (
     SELECT e.bucketname, e.key, e.version, e.eventname,

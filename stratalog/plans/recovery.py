@@ -12,7 +12,7 @@ from stratalog.sources.manifests import (read_conflict_report, read_manifests,
 from stratalog.sources.tables import read_table
 
 # Recovery point used when a job is run without one.
-DEFAULT_POINT = "2026-03-15T00:00:00Z"
+DEFAULT_POINT = "2026-03-20T00:00:00Z"
 
 
 class RecoveryConflictError(RuntimeError):

@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Reading: a quoted empty field is the empty string and only an unquoted empty
+# field is null, which the default reader options would not tell apart.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 MANIFEST_COLUMNS = {"restore": ["bucketname", "key", "version"], "delete": ["bucketname", "key"]}
 PARTITION = "manifest_bucket"
 
@@ -50,8 +53,8 @@ def read_manifests(spark: SparkSession, path: str, action: str) -> DataFrame:
     cols = MANIFEST_COLUMNS[action]
     schema = StructType([StructField(c, StringType(), True) for c in cols]
                         + [StructField(PARTITION, StringType(), True)])
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "false")
-          .option("multiLine", "true").option("mode", "FAILFAST")
+    df = (spark.read.schema(schema).options(**READ_OPTIONS).option("header", "false")
+          .option("mode", "FAILFAST")
           .csv(f"{path.rstrip('/')}/{action}"))
     version = F.col("version") if "version" in cols else F.lit(None).cast("string")
     return df.select(PARTITION, F.lit(action).alias("action"), "bucketname", "key", version.alias("version"))
@@ -71,5 +74,5 @@ def read_conflict_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a conflict report back, using its header for the column names."""
     schema = StructType([StructField(c, StringType(), True)
                          for c in ["bucketname", "key", "version", "sequencer"]])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "true")
-            .option("multiLine", "true").option("enforceSchema", "false").csv(path))
+    return (spark.read.schema(schema).options(**READ_OPTIONS).option("header", "true")
+            .option("enforceSchema", "false").csv(path))
