@@ -58,9 +58,10 @@ def resolve_memberships(inventory: DataFrame, names: DataFrame | None, group_id:
     The smallest user id wins for a repeated name and the smallest membership id
     for a repeated membership. ``import_id`` is ``<store>/<membership>``; ``status``
     is ``no_user``, ``no_membership`` or ``ok``. ``names`` has a ``username``
-    column; None means every directory user.
+    column; None means every directory user with a name.
     """
     users = (resources_of_type(inventory, "directory_user")
+             .filter(F.col("cfg.username").isNotNull())
              .groupBy(F.col("cfg.username").alias("username"))
              .agg(F.min("cfg.user_id").alias("user_id")))
     members = (resources_of_type(inventory, "group_membership")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.operators.inventory import unique_resources
-from stratalog.session import shared_dir
+from stratalog.session import new_output_dir
 
 # Description left by image creation: instance in the parentheses, then the image.
 # Any line may match; (?d) makes only "\n" end a line, (?m) anchors ^ per line.
@@ -122,23 +122,35 @@ def _volume_parents(volumes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative plan into the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Cut the lineage of an iterative plan: write it as a table in the shared folder.
+
+    A written table (rather than ``checkpoint``) also resets the optimizer's size
+    estimates, which would otherwise compound with every self-join round.
+    """
+    path = new_output_dir(df.sparkSession, "ancestry-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _jump(step: DataFrame, rounds: int) -> DataFrame:
-    """Pointer doubling over a function: ``(v, to, d)`` becomes ``f^(2^rounds)``.
+def _jump(step: DataFrame, rounds: int) -> tuple[DataFrame, bool]:
+    """Pointer doubling over a function: ``(v, to, d)`` becomes ``f^(2^k)``.
 
     ``step`` holds ``v, to, d`` for every node (a fixed point has ``to = v, d = 0``);
     each round composes the map with itself, so ``rounds = ceil(log2 n)`` reaches
-    any node within ``n`` steps.
+    any node within ``n`` steps. Steps only grow, so an unchanged total means every
+    walk has stopped and the loop ends early; it then returns ``True``.
     """
     cur = step
+    total = cur.agg(F.sum("d")).first()[0] or 0
     for _ in range(rounds):
         nxt = cur.select(F.col("v").alias("to"), F.col("to").alias("_to2"), F.col("d").alias("_d2"))
         cur = _cut(cur.join(nxt, "to", "inner")
                    .select("v", F.col("_to2").alias("to"), (F.col("d") + F.col("_d2")).alias("d")))
-    return cur
+        new_total = cur.agg(F.sum("d")).first()[0] or 0
+        if new_total == total:
+            return cur, True
+        total = new_total
+    return cur, False
 
 
 def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -149,12 +161,11 @@ def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots:
 
     Each volume has at most one parent, so the links form a functional graph.
     Walks that end at a volume without a parent are resolved by pointer doubling
-    (``log2 n`` self-joins, each checkpointed). Walks that run into a cycle stop
+    (``log2 n`` self-joins, each written out to cut the lineage). Walks that run into a cycle stop
     at the cycle node just before their entry point; cycles are found from the
     doubled map, entries and lengths by a second doubling in which cycle nodes are
     fixed points. No per-volume path is ever materialised.
     """
-    shared_dir(spark)
     vol_ids = volumes.select("volume_id").distinct()
     parents = _volume_parents(volumes, snapshots)
     n = max(vol_ids.count(), 2)
@@ -165,7 +176,11 @@ def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots:
                     F.coalesce(F.col("parent"), F.col("volume_id")).alias("to"),
                     F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("d")))
     step = _cut(step)
-    far = _jump(step, rounds)
+    far, settled = _jump(step, rounds)
+    if settled:
+        # Every walk ends at a volume without a parent: no cycles to resolve.
+        return far.select(F.col("v").alias("volume_id"), F.col("to").alias("root_volume_id"),
+                          F.col("d").cast("int").alias("depth"))
 
     # After >= n steps a walk sits on a root (a fixed point) or on a cycle.
     has_parent = parents.select(F.col("volume_id").alias("to")).distinct()
@@ -175,7 +190,7 @@ def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots:
     # Second doubling: cycle nodes are fixed points, so walks stop at their entry.
     step2 = _cut(step.join(on_cycle.withColumnRenamed("c", "v"), "v", "left_anti")
                  .unionByName(on_cycle.select(F.col("c").alias("v"), F.col("c").alias("to"), F.lit(0).alias("d"))))
-    entry = _jump(step2, rounds)  # v -> first cycle node or root, tail length
+    entry, _ = _jump(step2, rounds)  # v -> first cycle node or root, tail length
 
     cyc_edges = parents.join(on_cycle.withColumnRenamed("c", "volume_id"), "volume_id", "left_semi")
     # cycle length: doubled sums over the cycle, counted as the number of members of

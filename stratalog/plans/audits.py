@@ -12,7 +12,7 @@ from stratalog.operators import compute_audits as PA
 from stratalog.operators import config_audits as GA
 from stratalog.operators.inventory import resources_of_type
 from stratalog.session import new_output_dir
-from stratalog.sources.tables import read_table
+from stratalog.sources.tables import read_table, rebalance
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,8 +56,8 @@ def export_dns_zones(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write the record lines as text files per zone and read them back."""
     out = (out_dir or new_output_dir(spark, "zones")).rstrip("/")
     lines = GA.flatten_dns_records(_t(spark, tables_dir, "inventory"))
-    lines.select(F.col("zone").alias("zone_name"), F.col("line").alias("value")) \
-        .write.partitionBy("zone_name").text(f"{out}/zones")
+    zoned = lines.select(F.col("zone").alias("zone_name"), F.col("line").alias("value"))
+    rebalance(zoned, "zone_name").write.partitionBy("zone_name").text(f"{out}/zones")
     back = spark.read.schema("value string, zone_name string").text(f"{out}/zones")
     return back.select(F.col("zone_name").alias("zone"), F.col("value").alias("line"))
 

@@ -10,7 +10,7 @@ from stratalog.operators import versions as V
 from stratalog.operators.recovery import last_event, recovery_point
 from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.session import new_output_dir
-from stratalog.sources.tables import read_table
+from stratalog.sources.tables import read_table, rebalance
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns the written table read back.
     """
     out = (out_dir or new_output_dir(spark, "dedupe")).rstrip("/")
-    L.dedupe_event_log(_log(spark, tables_dir)).write.partitionBy("bucketname").parquet(f"{out}/log")
+    rebalance(L.dedupe_event_log(_log(spark, tables_dir)), "bucketname").write.partitionBy("bucketname") \
+        .parquet(f"{out}/log")
     back = spark.read.parquet(f"{out}/log")
     return back.select("bucketname", "key", "version", "eventname", "eventtime", "sequencer",
                        "sourceipaddress", "ingested_at")

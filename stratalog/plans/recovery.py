@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stratalog.operators import recovery as R
 from stratalog.session import new_output_dir
-from stratalog.sources.manifests import (read_conflict_report, read_manifests,
-                                         write_conflict_report, write_manifests)
+from stratalog.sources import manifests as M
 from stratalog.sources.tables import read_table
 
 # Recovery point used when a job is run without one.
@@ -99,29 +98,29 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     if on_conflict == "error" and not plan.filter(F.col("action") == "conflict").isEmpty():
         raise RecoveryConflictError(f"objects with ambiguous state at {at}; see on_conflict='report'")
 
-    write_manifests(plan, f"{out}/manifests", "restore")
+    M.write_manifests(plan, f"{out}/manifests", "restore")
     if not skip_deletes:
-        write_manifests(plan, f"{out}/manifests", "delete")
-    write_conflict_report(R.conflicts_from_states(states), f"{out}/conflicts")
+        M.write_manifests(plan, f"{out}/manifests", "delete")
+    M.write_conflict_report(R.conflicts_from_states(states), f"{out}/conflicts")
     return plan
 
 
-def write_manifests_job(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
+def write_manifests(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                         out_dir: str | None = None) -> DataFrame:
     """Run recovery in report mode and return what reading its manifests back yields."""
     out = (out_dir or new_output_dir(spark, "manifests")).rstrip("/")
     point_in_time_recovery(spark, tables_dir, at, on_conflict="report", out_dir=out)
-    return (read_manifests(spark, f"{out}/manifests", "restore")
-            .unionByName(read_manifests(spark, f"{out}/manifests", "delete")))
+    return (M.read_manifests(spark, f"{out}/manifests", "restore")
+            .unionByName(M.read_manifests(spark, f"{out}/manifests", "delete")))
 
 
-def write_conflict_report_job(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
+def write_conflict_report(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                               out_dir: str | None = None) -> DataFrame:
     """Write the conflicts at ``at`` as CSV with header and return them read back."""
     out = (out_dir or new_output_dir(spark, "conflicts")).rstrip("/")
     conflicts = R.version_conflicts(_log(spark, tables_dir), at)
-    write_conflict_report(conflicts, f"{out}/conflicts")
-    return read_conflict_report(spark, f"{out}/conflicts")
+    M.write_conflict_report(conflicts, f"{out}/conflicts")
+    return M.read_conflict_report(spark, f"{out}/conflicts")
 
 
 def recovery_action_summary(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH inv AS (SELECT DISTINCT * FROM inventory), users AS (
     SELECT CASE WHEN json_valid(config) THEN json_extract_string(config, '$.username') END AS username,
            min(CASE WHEN json_valid(config) THEN json_extract_string(config, '$.user_id') END) AS user_id
-    FROM inv WHERE resource_type = 'directory_user' GROUP BY 1
+    FROM inv WHERE resource_type = 'directory_user'
+      AND CASE WHEN json_valid(config) THEN json_extract_string(config, '$.username') END IS NOT NULL
+    GROUP BY 1
 ), members AS (
     SELECT CASE WHEN json_valid(config) THEN json_extract_string(config, '$.user_id') END AS user_id,
            min({'m': CASE WHEN json_valid(config) THEN json_extract_string(config, '$.membership_id') END,

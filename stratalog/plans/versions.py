@@ -11,7 +11,7 @@ from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
 from stratalog.sources import eventlog as E
-from stratalog.sources.tables import read_table
+from stratalog.sources.tables import read_table, rebalance
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def restore_deleted_objects(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = (out_dir or new_output_dir(spark, "undelete")).rstrip("/")
     plan = undelete_plan(spark, tables_dir)
-    (plan.withColumn("plan_bucket", F.col("bucketname")).write.partitionBy("plan_bucket")
-     .parquet(f"{out}/markers"))
+    (rebalance(plan.withColumn("plan_bucket", F.col("bucketname")), "plan_bucket")
+     .write.partitionBy("plan_bucket").parquet(f"{out}/markers"))
     markers = spark.read.parquet(f"{out}/markers").drop("plan_bucket")
     V.undelete_summary(markers).write.parquet(f"{out}/summary")
     return markers

@@ -32,8 +32,9 @@ def write_manifests(plan: DataFrame, path: str, action: str, max_records_per_fil
     """Write the plan rows of one action as per-bucket manifests under ``path/action``.
 
     The folder column is a copy of the bucket, so the rows keep their own bucket
-    field. Rows are not shuffled by bucket: each task writes the buckets it holds,
-    so one huge bucket becomes many files instead of one straggler task.
+    field. Rows are rebalanced by bucket: adaptive execution merges small buckets
+    into one task and splits a huge bucket over several, so each bucket folder
+    gets a few well-sized files and no task straggles.
     """
     if "bucketname" not in plan.columns:
         raise ValueError("the plan has no bucketname column; manifests need one")
@@ -41,7 +42,7 @@ def write_manifests(plan: DataFrame, path: str, action: str, max_records_per_fil
         raise ValueError(f"unknown manifest action {action!r}")
     rows = (plan.filter(F.col("action") == action)
             .select(F.col("bucketname").alias(PARTITION), *MANIFEST_COLUMNS[action])
-            .sortWithinPartitions(PARTITION))
+            .hint("rebalance", PARTITION))
     target = f"{path.rstrip('/')}/{action}"
     (rows.write.mode(mode).partitionBy(PARTITION).options(**CSV_OPTIONS)
      .option("header", "false").option("maxRecordsPerFile", max_records_per_file).csv(target))

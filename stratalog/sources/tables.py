@@ -17,3 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def rebalance(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Adaptive execution sizes the tasks: partitions too small are merged and a
+    skewed one (a hot bucket) is split across several tasks, so each folder gets
+    a few well-sized files instead of one file per task or one straggler.
+    """
+    return df.hint("rebalance", *cols)
