@@ -219,10 +219,13 @@ def recovery_states(log: DataFrame, at, include=(), exclude=()) -> DataFrame:
              .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
                   F.max("eventtime").alias("t_now"))
              .filter(F.col("t_now") > t))
-    wanted = (times.filter(F.col("t_at").isNotNull())
-              .select(*OBJECT, F.col("t_at").alias("eventtime"), F.lit("at").alias("side"))
-              .unionByName(times.select(*OBJECT, F.col("t_now").alias("eventtime"),
-                                        F.lit("now").alias("side"))))
+    # One row per (object, second) to fetch; both come from the same aggregate, so
+    # the log is aggregated once rather than once per side.
+    sides = F.array(F.struct(F.col("t_at").alias("eventtime"), F.lit("at").alias("side")),
+                    F.struct(F.col("t_now").alias("eventtime"), F.lit("now").alias("side")))
+    wanted = (times.select(*OBJECT, F.explode(sides).alias("w"))
+              .select(*OBJECT, "w.eventtime", "w.side")
+              .filter(F.col("eventtime").isNotNull()))
     top = ev.join(wanted, OBJECT + ["eventtime"], "inner")
     return _highest_sequencer(top, ["side"])
 
