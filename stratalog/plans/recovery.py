@@ -78,23 +78,25 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     """Decide per object what to restore or delete to return the buckets to ``at``.
 
     Steps: validate ``at``; restrict buckets at the scan; compute both states once
-    and write them as a table (cutting the lineage, so a lost executor recomputes
-    from that table rather than from the log); in ``error`` mode fail before any
-    output is written if an object is ambiguous; then write per-bucket restore and
-    delete manifests and a conflict report with header. Returns the plan
-    ``bucketname, key, action, version`` read from the written table.
+    and write them, then the plan, as work tables in the shared folder (cutting
+    the lineage, so a lost executor recomputes from those tables rather than from
+    the log); in ``error`` mode fail before anything is written to ``out_dir`` if
+    an object is ambiguous; then write per-bucket restore and delete manifests and
+    a conflict report with header. Returns the plan ``bucketname, key, action,
+    version`` read from its work table.
     """
     R.recovery_point(at)
     if on_conflict not in ("report", "error"):
         raise ValueError("on_conflict is 'report' or 'error'")
     out = (out_dir or new_output_dir(spark, "recovery")).rstrip("/")
+    work = new_output_dir(spark, "recovery-work")
     states = R.recovery_states(_log(spark, tables_dir), at, include, exclude)
-    states.write.mode("errorifexists").parquet(f"{out}/_states")
-    states = spark.read.parquet(f"{out}/_states")
+    states.write.parquet(f"{work}/states")
+    states = spark.read.parquet(f"{work}/states")
 
     plan = R.plan_from_states(states, skip_deletes)
-    plan.write.mode("errorifexists").parquet(f"{out}/plan")
-    plan = spark.read.parquet(f"{out}/plan")
+    plan.write.parquet(f"{work}/plan")
+    plan = spark.read.parquet(f"{work}/plan")
     if on_conflict == "error" and not plan.filter(F.col("action") == "conflict").isEmpty():
         raise RecoveryConflictError(f"objects with ambiguous state at {at}; see on_conflict='report'")
 

@@ -122,3 +122,17 @@ def test_delete_reports(spark):
 def test_recovery_point_is_validated(bad):
     with pytest.raises(ValueError):
         R.recovery_point(bad)
+
+
+def test_strict_mode_fails_before_writing(spark, tmp_path):
+    import os
+    from stratalog.plans import recovery as jobs
+    tables = tmp_path / "tables"
+    _log(spark).write.parquet(str(tables / "object_events.parquet"))
+    out = tmp_path / "out"
+    with pytest.raises(jobs.RecoveryConflictError):
+        jobs.point_in_time_recovery(spark, str(tables), at=T, on_conflict="error", out_dir=str(out))
+    assert not os.path.exists(out)
+    plan = jobs.point_in_time_recovery(spark, str(tables), at=T, on_conflict="report", out_dir=str(out))
+    assert plan.filter(F.col("action") == "conflict").count() == 1
+    assert sorted(os.listdir(out)) == ["conflicts", "manifests"]
