@@ -98,3 +98,13 @@ def firewall_acl_drift(distributions: DataFrame, target: str, ids=None, only_if_
         keep = F.col("web_acl_id").isNull()
     return rows.filter(keep).select("id", F.col("web_acl_id").alias("old_value"),
                                     F.lit(target).alias("new_value"))
+
+
+def setting_drift(distributions: DataFrame, setting: str, target: str, ids=None,
+                  only_if_unset: bool = False) -> DataFrame:
+    """Distributions to change for one setting: ``tls`` or ``firewall_acl``."""
+    if setting == "tls":
+        return tls_drift(distributions, target)
+    if setting == "firewall_acl":
+        return firewall_acl_drift(distributions, target, ids, only_if_unset)
+    raise ValueError(f"unknown setting {setting!r}; expected 'tls' or 'firewall_acl'")
