@@ -161,3 +161,29 @@ def match_backup_keys(versions: DataFrame, dbs: DataFrame, max_broadcast_rows: i
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.distinct()
+
+
+def noncurrent_version_storage(versions: DataFrame) -> DataFrame:
+    """Noncurrent versions and their bytes per bucket and storage class.
+
+    A version is noncurrent when it is not its object's latest version (latest
+    version rules); delete markers hold no bytes and are not counted. Exact
+    repeated listing rows count once. The anti-join is keyed on object and
+    version, so an object with very many versions spreads over many tasks.
+    """
+    rows = decode_keys(versions.filter(~F.col("is_delete_marker"))).distinct()
+    current = latest_version(versions).select(*OBJECT, "version")
+    noncurrent = rows.join(current, OBJECT + ["version"], "left_anti")
+    return noncurrent.groupBy("bucketname", "storage_class").agg(
+        F.count(F.lit(1)).alias("noncurrent_versions"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("noncurrent_bytes"))
+
+
+def expired_delete_markers(versions: DataFrame) -> DataFrame:
+    """Objects whose listing holds only delete markers: nothing is left to restore,
+    so the markers can be removed outright."""
+    per_object = decode_keys(versions).groupBy(*OBJECT).agg(
+        F.count_if(~F.col("is_delete_marker")).alias("_versions"),
+        F.count(F.lit(1)).alias("markers"),
+        F.max("last_modified").alias("latest_modified"))
+    return per_object.filter(F.col("_versions") == 0).select(*OBJECT, "markers", "latest_modified")

@@ -117,3 +117,13 @@ def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     E.write_event_log(read_table(spark, tables_dir, "object_events"), f"{out}/events")
     return E.read_event_log(spark, f"{out}/events", with_source_ip=True).events
 
+
+
+def noncurrent_version_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Noncurrent versions and bytes per bucket and storage class."""
+    return V.noncurrent_version_storage(_versions(spark, tables_dir))
+
+
+def expired_delete_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose listing holds only delete markers."""
+    return V.expired_delete_markers(_versions(spark, tables_dir))
