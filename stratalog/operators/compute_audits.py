@@ -18,33 +18,37 @@ from stratalog.session import new_output_dir
 LINEAGE_PATTERN = r"(?md)^Created by CreateImage\((.*?)\) for (ami-[^ \n]*)"
 
 
-def _existing_ids(inventory: DataFrame, resource_type: str, name: str) -> DataFrame:
-    return (unique_resources(inventory, [resource_type]).select(F.col("resource_id").alias(name))
+def _existing_ids(inventory: DataFrame, resource_type: str, name: str, scope=()) -> DataFrame:
+    return (unique_resources(inventory, [resource_type]).select(F.col("resource_id").alias(name), *scope)
             .distinct().withColumn(f"_{name}_found", F.lit(True)))
 
 
-def snapshot_lineage(snapshots: DataFrame, volumes: DataFrame, inventory: DataFrame) -> DataFrame:
+def snapshot_lineage(snapshots: DataFrame, volumes: DataFrame, inventory: DataFrame, scope=()) -> DataFrame:
     """Per snapshot: instance and image named in its description, and what still exists.
 
     ``volume_exists`` is false when the snapshot names no volume; ``instance_exists``
-    and ``image_exists`` are null when the description names none.
+    and ``image_exists`` are null when the description names none. ``scope``
+    (for example ``("account_id", "region")``) adds columns every existence
+    lookup must also match, for listings that span accounts and regions; the
+    scope columns then lead the output.
     """
+    scope = list(scope)
     desc = F.coalesce(F.col("description"), F.lit(""))
     snaps = snapshots.select(
-        "snapshot_id", "description", "start_time",
+        *scope, "snapshot_id", "description", "start_time",
         F.concat(F.col("size_gb").cast("string"), F.lit("gb")).alias("size"), "volume_id",
         F.regexp_extract(desc, LINEAGE_PATTERN, 1).alias("instance_id"),
         F.regexp_extract(desc, LINEAGE_PATTERN, 2).alias("image_id"))
-    vols = volumes.select(F.col("volume_id")).distinct().withColumn("_vol_found", F.lit(True))
-    out = (snaps.join(vols, "volume_id", "left")
-           .join(_existing_ids(inventory, "instance", "instance_id"), "instance_id", "left")
-           .join(_existing_ids(inventory, "image", "image_id"), "image_id", "left"))
+    vols = volumes.select("volume_id", *scope).distinct().withColumn("_vol_found", F.lit(True))
+    out = (snaps.join(vols, ["volume_id", *scope], "left")
+           .join(_existing_ids(inventory, "instance", "instance_id", scope), ["instance_id", *scope], "left")
+           .join(_existing_ids(inventory, "image", "image_id", scope), ["image_id", *scope], "left"))
 
     def exists(col: str, found: str):
         return F.when(F.col(col) == "", F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col(found), F.lit(False)))
 
     return out.select(
-        "snapshot_id", "description", "start_time", "size", "volume_id",
+        *scope, "snapshot_id", "description", "start_time", "size", "volume_id",
         F.coalesce(F.col("_vol_found"), F.lit(False)).alias("volume_exists"),
         "instance_id", exists("instance_id", "_instance_id_found").alias("instance_exists"),
         "image_id", exists("image_id", "_image_id_found").alias("image_exists"))
@@ -57,55 +61,59 @@ def orphan_flag(lineage: DataFrame):
             & ~desc.contains("backup") & ~desc.contains("copied"))
 
 
-def orphan_snapshots(lineage: DataFrame) -> DataFrame:
+def orphan_snapshots(lineage: DataFrame, scope=()) -> DataFrame:
     """Snapshots that are orphan candidates (volume and instance are not considered)."""
-    return lineage.filter(orphan_flag(lineage)).select("snapshot_id", "description", "image_id", "size")
+    return lineage.filter(orphan_flag(lineage)).select(*scope, "snapshot_id", "description", "image_id", "size")
 
 
-def snapshot_cleanup_report(lineage: DataFrame) -> DataFrame:
+def snapshot_cleanup_report(lineage: DataFrame, scope=()) -> DataFrame:
     """Lineage of every snapshot with an ``orphan`` flag; nothing is deleted."""
-    return lineage.select("snapshot_id", "volume_exists", "instance_id", "instance_exists",
+    return lineage.select(*scope, "snapshot_id", "volume_exists", "instance_id", "instance_exists",
                           "image_id", "image_exists", orphan_flag(lineage).alias("orphan"))
 
 
-def unused_volumes(volumes: DataFrame, snapshots: DataFrame) -> DataFrame:
+def unused_volumes(volumes: DataFrame, snapshots: DataFrame, scope=()) -> DataFrame:
     """``available`` volumes with sorted ``key=value`` tags and whether their source is gone.
 
     ``reason`` is ``no_snapshot`` (none recorded), ``snapshot_missing`` (not in the
-    listing) or null; ``candidate`` is true when there is a reason.
+    listing) or null; ``candidate`` is true when there is a reason. ``scope``
+    columns must also match for a snapshot to count as existing.
     """
+    scope = list(scope)
     tags = F.array_sort(F.array_distinct(F.transform(
         F.coalesce(F.col("tags"), F.array().cast("array<struct<key:string,value:string>>")),
         lambda t: F.concat(t["key"], F.lit("="), t["value"]))))
-    snaps = snapshots.select(F.col("snapshot_id")).distinct().withColumn("_snap_found", F.lit(True))
-    vols = volumes.filter(F.col("state") == "available").join(snaps, "snapshot_id", "left")
+    snaps = snapshots.select("snapshot_id", *scope).distinct().withColumn("_snap_found", F.lit(True))
+    vols = volumes.filter(F.col("state") == "available").join(snaps, ["snapshot_id", *scope], "left")
     reason = (F.when(F.col("snapshot_id").isNull() | (F.col("snapshot_id") == ""), F.lit("no_snapshot"))
               .when(F.col("_snap_found").isNull(), F.lit("snapshot_missing")))
-    return vols.select("volume_id", "size_gb", "create_time", "snapshot_id", tags.alias("tags"),
+    return vols.select(*scope, "volume_id", "size_gb", "create_time", "snapshot_id", tags.alias("tags"),
                        reason.alias("reason"), reason.isNotNull().alias("candidate"))
 
 
-def instance_environments(inventory: DataFrame) -> DataFrame:
+def instance_environments(inventory: DataFrame, scope=()) -> DataFrame:
     """Instance id to its lower-cased ``Environment`` tag (the first if repeated)."""
     env = F.lower(F.get(F.filter(F.col("tags"), lambda t: t["key"] == "Environment"), 0)["value"])
     inst = unique_resources(inventory, ["instance"]).select(
-        F.col("resource_id").alias("instance_id"), env.alias("environment"))
+        *scope, F.col("resource_id").alias("instance_id"), env.alias("environment"))
     # one row per instance id even if several ARNs carry it
-    return inst.groupBy("instance_id").agg(F.min("environment").alias("environment"))
+    return inst.groupBy(*scope, "instance_id").agg(F.min("environment").alias("environment"))
 
 
-def volume_migration_plan(volumes: DataFrame, inventory: DataFrame, env: str = "all") -> DataFrame:
+def volume_migration_plan(volumes: DataFrame, inventory: DataFrame, env: str = "all", scope=()) -> DataFrame:
     """One row per attachment of each gp2 volume, for one environment or ``all``.
 
     IOPS carry over only from 3000 up (a numeric comparison); otherwise null.
+    ``scope`` columns must also match between a volume and its instance.
     """
+    scope = list(scope)
     att = (volumes.filter(F.col("volume_type") == "gp2")
-           .select("volume_id", "size_gb", "iops", F.explode("attachments").alias("a"))
-           .select("volume_id", "size_gb", "iops", F.col("a.instance_id").alias("instance_id")))
-    out = att.join(instance_environments(inventory), "instance_id", "left")
+           .select(*scope, "volume_id", "size_gb", "iops", F.explode("attachments").alias("a"))
+           .select(*scope, "volume_id", "size_gb", "iops", F.col("a.instance_id").alias("instance_id")))
+    out = att.join(instance_environments(inventory, scope), ["instance_id", *scope], "left")
     if env != "all":
         out = out.filter(F.col("environment") == env.lower())
-    return out.select("volume_id", "instance_id", "environment", "size_gb",
+    return out.select(*scope, "volume_id", "instance_id", "environment", "size_gb",
                       F.when(F.col("iops") >= 3000, F.col("iops")).alias("iops"))
 
 

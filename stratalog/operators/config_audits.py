@@ -116,23 +116,26 @@ def flatten_dns_records(inventory: DataFrame, default_ttl: int = 300) -> DataFra
     return lines.select("zone", "name", "type", F.col("position").cast("int"), line.alias("line"))
 
 
-def latest_snapshot_indices(inventory: DataFrame, name: str | None = None, skip_hidden: bool = True) -> DataFrame:
+def latest_snapshot_indices(inventory: DataFrame, name: str | None = None, skip_hidden: bool = True,
+                            scope=()) -> DataFrame:
     """Per repository, the latest snapshot (or the named one) and its indices.
 
     Latest is the greatest end time, whatever the snapshot state, ties by the
     greatest name. Index names keep their order; with ``skip_hidden`` those
     starting with ``.`` are dropped. Returned as one comma-joined string.
+    With ``scope`` (for example account and region) a repository is picked per scope.
     """
-    snaps = resources_of_type(inventory, "search_snapshot").select("cfg.*")
+    scope = list(scope)
+    snaps = resources_of_type(inventory, "search_snapshot").select(*scope, "cfg.*")
     if name is not None:
         snaps = snaps.filter(F.col("snapshot") == name)
-    best = snaps.groupBy("repository").agg(F.max(F.struct(
+    best = snaps.groupBy(*scope, "repository").agg(F.max(F.struct(
         F.col("end_time_in_millis").alias("t"), F.col("snapshot").alias("s"),
         F.col("indices").alias("i"))).alias("b"))
     indices = F.col("b.i")
     if skip_hidden:
         indices = F.filter(indices, lambda x: ~x.startswith("."))
-    return best.select("repository", F.col("b.s").alias("snapshot"),
+    return best.select(*scope, "repository", F.col("b.s").alias("snapshot"),
                        F.col("b.t").alias("end_time_in_millis"), F.array_join(indices, ",").alias("indices"))
 
 

@@ -221,3 +221,16 @@ def test_tls_target_is_validated(spark):
     except ValueError:
         return
     raise AssertionError("unknown protocol accepted")
+
+
+def test_scope_columns_keep_accounts_apart(spark):
+    snaps = spark.createDataFrame([
+        ("s1", "111", "r", "Created by CreateImage(i-1) for ami-1", T0, 8, "vol-1", "completed"),
+        ("s2", "222", "r", "Created by CreateImage(i-1) for ami-1", T0, 8, "vol-1", "completed")], DISK_SNAPSHOTS)
+    vols = spark.createDataFrame([("vol-1", "111", "r", "gp2", "in-use", 8, 100, T0, None, None, None)], DISK_VOLUMES)
+    inv = spark.createDataFrame([("arn:1", "111", "r", "image", "ami-1", T0, None, "{}")], INVENTORY)
+    scoped = {r.snapshot_id: (r.volume_exists, r.image_exists)
+              for r in PA.snapshot_lineage(snaps, vols, inv, scope=("account_id", "region")).collect()}
+    assert scoped == {"s1": (True, True), "s2": (False, False)}
+    unscoped = {r.snapshot_id: (r.volume_exists, r.image_exists) for r in PA.snapshot_lineage(snaps, vols, inv).collect()}
+    assert unscoped == {"s1": (True, True), "s2": (True, True)}
