@@ -163,12 +163,12 @@ def restore_candidates(log: DataFrame, at) -> DataFrame:
     """Versions live at T that are not among the object's current versions.
 
     The anti-join is on object and version, so no other object's versions (and no
-    null) can hide a row; a null version is the text ``null`` on both sides.
+    null) can hide a row; a null version is the text ``null`` on both sides. Both
+    states come from one aggregate and one join over the log.
     """
-    live = (state_as_of(log, at)
-            .filter((F.col("key") != "") & (F.col("eventname") != DELETED))
-            .withColumn("version", version_text("version")))
-    now = current_state(log).select(*OBJECT, version_text("version").alias("version"))
+    rows = _rows_at_both_seconds(log.select(*LOG_COLUMNS), at).withColumn("version", version_text("version"))
+    live = rows.filter((F.col("side") == "at") & (F.col("key") != "") & (F.col("eventname") != DELETED))
+    now = rows.filter(F.col("side") == "now").select(*OBJECT, "version")
     return (live.join(now, OBJECT + ["version"], "left_anti")
             .select("bucketname", "key", "version", "sequencer").distinct())
 
@@ -203,31 +203,39 @@ def version_conflicts(log: DataFrame, at) -> DataFrame:
             .select("bucketname", "key", "version", "eventname", "sequencer"))
 
 
+def _rows_at_both_seconds(ev: DataFrame, at, changed_only: bool = False) -> DataFrame:
+    """Rows at each object's latest second <= T (``side = 'at'``) and latest second
+    overall (``side = 'now'``), from one per-object aggregate and one join keyed on
+    ``(bucketname, key, eventtime)``. With ``changed_only`` objects with no event
+    after T are dropped before the join.
+    """
+    t = _at(at)
+    times = (ev.groupBy(*OBJECT)
+             .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
+                  F.max("eventtime").alias("t_now")))
+    if changed_only:
+        times = times.filter(F.col("t_now") > t)
+    sides = F.array(F.struct(F.col("t_at").alias("eventtime"), F.lit("at").alias("side")),
+                    F.struct(F.col("t_now").alias("eventtime"), F.lit("now").alias("side")))
+    wanted = (times.select(*OBJECT, F.explode(sides).alias("w"))
+              .select(*OBJECT, "w.eventtime", "w.side")
+              .filter(F.col("eventtime").isNotNull()))
+    return ev.join(wanted, OBJECT + ["eventtime"], "inner")
+
+
 def recovery_states(log: DataFrame, at, include=(), exclude=()) -> DataFrame:
     """The two states recovery compares, for objects changed after T.
 
     Returns one row per distinct ``(version, eventname)`` at the highest sequencer
     of the object's latest second at or before T (``side = 'at'``) and of its
     latest second overall (``side = 'now'``). Objects with an empty key or no
-    event after T are dropped here, before any join.
+    event after T are dropped before any join; the per-object times are
+    aggregated once and feed both sides.
     """
-    t = _at(at)
     ev = (scope_buckets(log, include, exclude)
           .filter(F.col("key") != "")
           .select(*LOG_COLUMNS))
-    times = (ev.groupBy(*OBJECT)
-             .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
-                  F.max("eventtime").alias("t_now"))
-             .filter(F.col("t_now") > t))
-    # One row per (object, second) to fetch; both come from the same aggregate, so
-    # the log is aggregated once rather than once per side.
-    sides = F.array(F.struct(F.col("t_at").alias("eventtime"), F.lit("at").alias("side")),
-                    F.struct(F.col("t_now").alias("eventtime"), F.lit("now").alias("side")))
-    wanted = (times.select(*OBJECT, F.explode(sides).alias("w"))
-              .select(*OBJECT, "w.eventtime", "w.side")
-              .filter(F.col("eventtime").isNotNull()))
-    top = ev.join(wanted, OBJECT + ["eventtime"], "inner")
-    return _highest_sequencer(top, ["side"])
+    return _highest_sequencer(_rows_at_both_seconds(ev, at, changed_only=True), ["side"])
 
 
 def plan_from_states(states: DataFrame, skip_deletes: bool = False) -> DataFrame:
