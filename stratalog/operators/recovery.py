@@ -162,15 +162,21 @@ def delete_candidates_by_history(log: DataFrame, at) -> DataFrame:
 def restore_candidates(log: DataFrame, at) -> DataFrame:
     """Versions live at T that are not among the object's current versions.
 
-    The anti-join is on object and version, so no other object's versions (and no
+    The test is per object and version, so no other object's versions (and no
     null) can hide a row; a null version is the text ``null`` on both sides. Both
-    states come from one aggregate and one join over the log.
+    states come from one aggregate and one join over the log; the rows found are
+    then grouped by object and version (which spreads a hot object over its
+    versions), so the log is never read twice.
     """
     rows = _rows_at_both_seconds(log.select(*LOG_COLUMNS), at).withColumn("version", version_text("version"))
-    live = rows.filter((F.col("side") == "at") & (F.col("key") != "") & (F.col("eventname") != DELETED))
-    now = rows.filter(F.col("side") == "now").select(*OBJECT, "version")
-    return (live.join(now, OBJECT + ["version"], "left_anti")
-            .select("bucketname", "key", "version", "sequencer").distinct())
+    is_at_live = (F.col("side") == "at") & (F.col("key") != "") & (F.col("eventname") != DELETED)
+    flags = (rows.repartition(*OBJECT, "version")
+             .groupBy(*OBJECT, "version", "sequencer")
+             .agg(F.max(is_at_live).alias("live_at"), F.max(F.col("side") == "now").alias("now_here")))
+    in_now = F.max("now_here").over(Window.partitionBy(*OBJECT, "version"))
+    return (flags.withColumn("_in_now", in_now)
+            .filter(F.col("live_at") & ~F.col("_in_now"))
+            .select("bucketname", "key", "version", "sequencer"))
 
 
 def _highest_sequencer(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
