@@ -23,7 +23,7 @@ def sequencer_order(seq: Column | str) -> Column:
     64 bits. The result is ``struct<len:int, hex:string>``, usable in grouping,
     ordering and ``max``.
     """
-    digits = F.regexp_replace(F.upper(F.coalesce(_col(seq), F.lit(""))), "^0+", "")
+    digits = F.ltrim(F.upper(F.coalesce(_col(seq), F.lit(""))), F.lit("0"))
     return F.struct(F.length(digits).alias("len"), digits.alias("hex"))
 
 
