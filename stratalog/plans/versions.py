@@ -11,6 +11,7 @@ from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
 from stratalog.sources import eventlog as E
+from stratalog.sources import manifests as M
 from stratalog.sources.tables import read_table, rebalance
 
 
@@ -38,15 +39,23 @@ def backfill_events(spark: SparkSession, tables_dir: str, source_ip: str | None
 
 
 def conflict_backfill(spark: SparkSession, tables_dir: str, source_ip: str | None = None,
-                      out_dir: str | None = None) -> DataFrame:
-    """Whole repair job: backfill events for the repair key list, written as JSON lines.
-
-    Keys without any listing row are written to ``missing_keys`` as a report. The
-    events are written in the notification layout (no sequencer) and returned as
-    read back by :func:`read_event_log`, so the log loader accepts them as is.
+                      out_dir: str | None = None, conflict_report: str | None = None) -> DataFrame:
+    """Whole repair job: backfill events for a key list, written as JSON lines.
+
+    The key list is the exported ``repair_keys`` table (percent-encoded keys), or,
+    when ``conflict_report`` names a report written by the recovery job, the
+    objects of that report (keys as found, not decoded again). Keys without any
+    listing row are written to ``missing_keys`` as a report. The events are
+    written in the notification layout (no sequencer) and returned as read back
+    by :func:`read_event_log`, so the log loader accepts them as is.
     """
     out = (out_dir or new_output_dir(spark, "conflict-backfill")).rstrip("/")
-    requested, versions = _requested(spark, tables_dir), _versions(spark, tables_dir)
+    if conflict_report is None:
+        requested = _requested(spark, tables_dir)
+    else:
+        requested = (M.read_conflict_report(spark, conflict_report).select(*R.OBJECT)
+                     .filter((F.col("bucketname") != "") & (F.col("key") != "")).distinct())
+    versions = _versions(spark, tables_dir)
     E.write_event_log(V.backfill_events(requested, versions, source_ip), f"{out}/events")
     V.keys_without_versions(requested, versions).write.option("header", "true").csv(f"{out}/missing_keys")
     events = E.read_event_log(spark, f"{out}/events", with_source_ip=True).events

@@ -42,7 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``). Only when
-    none is configured, as in a local test, a fresh local folder is made and set.
+    none is configured and Spark runs in local mode, as in a test, a fresh local
+    folder is made and set; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                               "a machine-local folder does not survive a lost executor")
         configured = tempfile.mkdtemp(prefix="stratalog-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -18,15 +18,21 @@ def _bool(c: str):
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
 
 
-def read_version_listing(spark: SparkSession, path: str, decode: bool = True) -> DataFrame:
+def read_version_listing(spark: SparkSession, path: str, decode: bool = True,
+                         plus_is_space: bool = False) -> DataFrame:
     """Read a listing CSV with header into typed rows, keys percent-decoded.
 
     Every cell is read as text with a declared schema (nothing inferred) and then
     typed: ``true``/``false`` booleans, ``yyyy-MM-ddTHH:mm:ssZ`` times, whole-number
-    sizes. Empty cells are null. Repeated lines stay repeated.
+    sizes. Empty cells are null. Repeated lines stay repeated. Keys are decoded
+    like a standard unquote (``+`` stays ``+``); exports that write a space as
+    ``+`` are read with ``plus_is_space``.
     """
     raw = spark.read.schema(VERSION_CSV).options(**LISTING_CSV_OPTIONS).csv(path)
-    key = percent_decode("key") if decode else F.col("key")
+    key = F.col("key")
+    if plus_is_space:
+        key = F.replace(key, F.lit("+"), F.lit("%20"))
+    key = percent_decode(key) if decode else key
     return raw.select("bucketname", key.alias("key"), "version", _bool("is_latest").alias("is_latest"),
                       _bool("is_delete_marker").alias("is_delete_marker"),
                       parse_utc_seconds("last_modified").alias("last_modified"),

@@ -144,3 +144,21 @@ def test_version_listing_csv_reader(spark):
     assert rows["v3"].key == ""
     assert rows["v1"].last_modified == dt.datetime(2026, 3, 1, 0, 0, 1)
 
+
+
+def test_conflict_report_feeds_the_backfill(spark, tmp_path):
+    from stratalog.plans import versions as jobs
+    t = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    tables = tmp_path / "tables"
+    spark.createDataFrame([("b", "a b+c", "v1", True, False, t, 1, "S"), ("b", "a b+c", "v0", False, False, t, 1, "S")],
+                          "bucketname string, key string, version string, is_latest boolean, "
+                          "is_delete_marker boolean, last_modified timestamp, size long, storage_class string") \
+        .write.parquet(str(tables / "object_versions.parquet"))
+    conflicts = spark.createDataFrame([("b", "a b+c", "v1", "Object Created", None), ("b", "gone", "x", "Object Created", None)],
+                                      "bucketname string, key string, version string, eventname string, sequencer string")
+    manifests.write_conflict_report(conflicts, str(tmp_path / "report"))
+    out = jobs.conflict_backfill(spark, str(tables), source_ip="198.51.100.7", out_dir=str(tmp_path / "out"),
+                                 conflict_report=str(tmp_path / "report"))
+    assert [(r.key, r.version, r.sourceipaddress) for r in out.collect()] == [("a b+c", "v1", "198.51.100.7")]
+    missing = spark.read.option("header", "true").csv(str(tmp_path / "out" / "missing_keys")).collect()
+    assert [r.key for r in missing] == ["gone"]
