@@ -64,24 +64,29 @@ def conflict_backfill(spark: SparkSession, tables_dir: str, source_ip: str | Non
 
 def repair_log_conflicts(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                          source_ip: str | None = None) -> DataFrame:
-    """The log with conflicting objects repaired, so recovery at ``at`` can proceed.
-
-    For objects of the repair key list whose state at ``at`` is ambiguous, the tied
-    rows at their highest sequencer are removed and replaced by one backfilled
-    event from the version listing. Every other row passes through unchanged.
+    """The log with tied events of conflicting objects replaced by backfilled events.
+
+    Objects to repair are those whose state at ``at`` is ambiguous, plus the
+    objects of the exported repair key list. For each of them that the version
+    listing knows, every tie (a second whose highest-sequencer rows hold more
+    than one distinct version and event name, typically unsequenced redeliveries)
+    is removed, and one event built from the object's latest listed version is
+    added, so recovery no longer stops on it. Every other row passes through
+    unchanged; added events carry no sequencer and no arrival time.
     """
     log = read_table(spark, tables_dir, "object_events")
-    conflicts = R.version_conflicts(log, at)
-    targets = _requested(spark, tables_dir).join(conflicts.select(*R.OBJECT).distinct(), R.OBJECT, "left_semi")
-    tied = (R.state_as_of(log, at).join(targets, R.OBJECT, "left_semi")
-            .join(conflicts.select(*R.OBJECT, "version", "eventname"), R.OBJECT + ["version", "eventname"],
-                  "left_semi")
-            .select(*R.OBJECT, "eventtime", "version", "eventname").distinct())
-    kept = log.join(tied, R.OBJECT + ["eventtime", "version", "eventname"], "left_anti")
-    seeds = V.backfill_events(targets, _versions(spark, tables_dir), source_ip)
-    repaired = seeds.select(*[F.col(f.name) if f.name in seeds.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in OBJECT_EVENTS.fields])
-    return kept.select(*OBJECT_EVENTS.fieldNames()).unionByName(repaired)
+    versions = _versions(spark, tables_dir)
+    conflicted = R.version_conflicts(log, at).select(*R.OBJECT)
+    targets = conflicted.unionByName(_requested(spark, tables_dir)).distinct()
+    targets = targets.join(V.decode_keys(versions).select(*R.OBJECT).distinct(), R.OBJECT, "left_semi")
+    ties = R.tied_events(log.join(targets, R.OBJECT, "left_semi"))
+    marked = log.withColumn("_v", F.coalesce("version", F.lit("null")))
+    kept = (marked.join(ties.withColumnRenamed("version", "_v"), R.OBJECT + ["eventtime", "_v", "eventname"],
+                        "left_anti").drop("_v"))
+    seeds = V.backfill_events(ties.select(*R.OBJECT).distinct(), versions, source_ip)
+    added = seeds.select(*[F.col(f.name) if f.name in seeds.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in OBJECT_EVENTS.fields])
+    return kept.select(*OBJECT_EVENTS.fieldNames()).unionByName(added)
 
 
 def undelete_plan(spark: SparkSession, tables_dir: str, latest_only: bool = False) -> DataFrame:

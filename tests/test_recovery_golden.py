@@ -136,3 +136,23 @@ def test_strict_mode_fails_before_writing(spark, tmp_path):
     plan = jobs.point_in_time_recovery(spark, str(tables), at=T, on_conflict="report", out_dir=str(out))
     assert plan.filter(F.col("action") == "conflict").count() == 1
     assert sorted(os.listdir(out)) == ["conflicts", "manifests"]
+
+
+def test_repair_replaces_ties_so_recovery_proceeds(spark, tmp_path):
+    from conftest import rows_of
+    from stratalog.plans import versions as jobs
+    from stratalog.schemas import OBJECT_VERSIONS, REPAIR_KEYS
+    tables = tmp_path / "tables"
+    log = _log(spark)
+    log.write.parquet(str(tables / "object_events.parquet"))
+    listed = [("b", "tie_unsequenced", "v19", True, False, DAY.replace(hour=11, microsecond=5), 1, "S"),
+              ("b", "tie_unsequenced", "v18", False, False, DAY.replace(hour=9), 1, "S")]
+    spark.createDataFrame(listed, OBJECT_VERSIONS).write.parquet(str(tables / "object_versions.parquet"))
+    spark.createDataFrame([], REPAIR_KEYS).write.parquet(str(tables / "repair_keys.parquet"))
+    repaired = jobs.repair_log_conflicts(spark, str(tables), at=T, source_ip="203.0.113.9")
+    assert R.version_conflicts(repaired, T).count() == 0
+    others = repaired.filter(F.col("key") != "tie_unsequenced")
+    assert rows_of(others.collect()) == rows_of(log.filter(F.col("key") != "tie_unsequenced").collect())
+    fixed = sorted((r.version, r.eventtime.hour, r.sourceipaddress)
+                   for r in repaired.filter(F.col("key") == "tie_unsequenced").collect())
+    assert fixed == [("v19", 11, "10.0.0.1"), ("v19", 11, "203.0.113.9")]
