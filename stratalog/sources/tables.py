@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from stratalog.schemas import TABLES
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Log and listing times are UTC: days, hours and ``...Z`` texts are all meant in
+    UTC, and Spark computes them in the session time zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
     Known tables are read with their declared schema, so a file whose types drift
-    fails loudly instead of being silently re-inferred.
+    fails loudly instead of being silently re-inferred. Every job starts here, so
+    this is also where the session is pinned to UTC (see :func:`use_utc`).
     """
+    use_utc(spark)
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
