@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stratalog.sources.tables import use_utc
 from stratalog.functions import format_utc_seconds, parse_utc_seconds, version_text
 from stratalog.schemas import EVENT_JSON, LOG_COLUMNS
 
@@ -33,6 +34,7 @@ def read_event_log(spark: SparkSession, path: str, with_source_ip: bool = False)
     becomes the text ``null``. Lines whose time does not parse (or that are not
     JSON at all) go to ``quarantine`` with their raw text and never to ``events``.
     """
+    use_utc(spark)
     schema = StructType(EVENT_JSON.fields + [StructField(_CORRUPT, StringType(), True)])
     raw = (spark.read.schema(schema)
            .option("mode", "PERMISSIVE")
@@ -67,6 +69,7 @@ def write_event_log(events: DataFrame, path: str, mode: str = "errorifexists") -
     Null fields are left out of each line, which is how an absent sequencer is
     delivered. Times are whole UTC seconds.
     """
+    use_utc(events.sparkSession)
     (event_json_columns(events).write.mode(mode)
      .option("ignoreNullFields", "true").json(path))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalog.sources.tables import use_utc
 from stratalog.functions import parse_utc_seconds, percent_decode
 from stratalog.schemas import VERSION_CSV
 
@@ -28,6 +29,7 @@ def read_version_listing(spark: SparkSession, path: str, decode: bool = True,
     like a standard unquote (``+`` stays ``+``); exports that write a space as
     ``+`` are read with ``plus_is_space``.
     """
+    use_utc(spark)
     raw = spark.read.schema(VERSION_CSV).options(**LISTING_CSV_OPTIONS).csv(path)
     key = F.col("key")
     if plus_is_space:
