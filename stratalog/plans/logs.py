@@ -10,6 +10,7 @@ from stratalog.operators import versions as V
 from stratalog.operators.recovery import last_event, recovery_point
 from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.session import new_output_dir
+from stratalog.streaming import eventlog as S
 from stratalog.sources.tables import read_table, rebalance
 
 
@@ -72,24 +73,19 @@ def object_churn_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_object_state(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_POINT,
                         state_dir: str | None = None) -> DataFrame:
     """Build the object-state table from rows that arrived before ``cutoff``, then
-    merge the rows that arrived from ``cutoff`` on into it, in place.
+    merge the rows that arrived from ``cutoff`` on into it.
 
-    The merge is written to a staging table first and then replaces the state
-    table, so the table is never read and overwritten by the same plan.
+    The table has the merge-on-read layout of the streaming state job: the first
+    load is its base snapshot and the merge adds one delta holding the batch's
+    last event per object, so a merge costs in proportion to the batch. Merging
+    the same batch again rewrites the same delta. Returns the merged state.
     """
     c = F.lit(recovery_point(cutoff))
     log = _log(spark, tables_dir)
     state_path = (state_dir or new_output_dir(spark, "object-state")).rstrip("/")
-    last_event(log.filter(F.col("ingested_at") < c)).write.mode("overwrite").parquet(state_path)
-    merge_object_state_table(spark, state_path, log.filter(F.col("ingested_at") >= c))
-    return spark.read.parquet(state_path)
-
-
-def merge_object_state_table(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
-    """Merge ``batch`` log rows into the state table at ``state_path`` in place."""
-    staging = new_output_dir(spark, "object-state-staging")
-    L.merge_object_state(spark.read.parquet(state_path), batch).write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(state_path)
+    last_event(log.filter(F.col("ingested_at") < c)).write.mode("overwrite").parquet(f"{state_path}/base/v=0")
+    S.upsert_object_state(log.filter(F.col("ingested_at") >= c), state_path, batch_id=1, compact_every=0)
+    return S.read_object_state(spark, state_path)
 
 
 def log_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
