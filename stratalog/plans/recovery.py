@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.operators import recovery as R
+from stratalog.operators import versions as V
 from stratalog.session import new_output_dir
 from stratalog.sources import manifests as M
 from stratalog.sources.tables import read_table
@@ -128,3 +129,15 @@ def write_conflict_report(spark: SparkSession, tables_dir: str, at: str = DEFAUL
 def recovery_action_summary(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Planned restores, deletes and conflicts per bucket at ``at`` (report mode, deletes kept)."""
     return R.recovery_action_summary(R.recovery_plan(_log(spark, tables_dir), at))
+
+
+def unrestorable_versions(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
+    """Planned restores whose version the version listing no longer holds.
+
+    A restore copies a version back; if the listing does not have it (expired,
+    deleted, or never listed), the copy would fail, so these objects need another
+    source before the manifests run. Listing keys are decoded before matching.
+    """
+    restores = R.recovery_plan(_log(spark, tables_dir), at).filter(F.col("action") == "restore")
+    listed = V.decode_keys(read_table(spark, tables_dir, "object_versions")).select(*R.OBJECT, "version").distinct()
+    return restores.join(listed, R.OBJECT + ["version"], "left_anti").select("bucketname", "key", "version")
