@@ -162,3 +162,20 @@ def test_conflict_report_feeds_the_backfill(spark, tmp_path):
     assert [(r.key, r.version, r.sourceipaddress) for r in out.collect()] == [("a b+c", "v1", "198.51.100.7")]
     missing = spark.read.option("header", "true").csv(str(tmp_path / "out" / "missing_keys")).collect()
     assert [r.key for r in missing] == ["gone"]
+
+
+@settings(max_examples=2, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(list("%+0123456789abcdefABCDEFgz/ .é文") + ["%C3", "%A9", "%E6", "%96"]),
+                         max_size=10).map("".join), min_size=50, max_size=120))
+def test_percent_decode_agrees_with_unquote_on_generated_keys(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "k string").select("k", percent_decode("k").alias("d"))
+    assert all(r.d == urllib.parse.unquote(r.k) for r in df.collect())
+
+
+@settings(max_examples=2, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("0123456789 -.+\n½١٢a")), max_size=6), min_size=50, max_size=120))
+def test_cell_typing_agrees_with_ascii_digit_rule(spark, cells):
+    df = spark.createDataFrame([(c,) for c in cells], "c string").select("c", typed_cell(F.col("c")).alias("t"))
+    for r in df.collect():
+        is_number = r.c != "" and all("0" <= ch <= "9" for ch in r.c)
+        assert (r.t.N is not None) == is_number, repr(r.c)
