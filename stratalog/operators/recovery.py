@@ -65,6 +65,28 @@ def scope_buckets(df: DataFrame, include=(), exclude=()) -> DataFrame:
     return out
 
 
+# An object with at least this many log rows is "hot": its rows are matched by a
+# broadcast join in place of the shuffle, so no single task receives them. The
+# hot set has at most (log rows / HOT_OBJECT_ROWS) entries, which bounds the
+# broadcast: about 10^5 keys for 10^12 rows.
+HOT_OBJECT_ROWS = 10_000_000
+
+
+def _fetch_rows(ev: DataFrame, wanted: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """Join ``ev`` to ``wanted`` on object and second, splitting hot objects off.
+
+    Rows of objects in ``hot`` meet their (few) wanted seconds in a broadcast join
+    that never shuffles them; all other rows take the ordinary shuffle join, from
+    which hot objects are removed first by a broadcast anti-join.
+    """
+    keys = OBJECT + ["eventtime"]
+    hot_keys = F.broadcast(hot.select(*OBJECT))
+    hot_wanted = wanted.join(hot_keys, OBJECT, "left_semi")
+    cold = ev.join(hot_keys, OBJECT, "left_anti").join(wanted.join(hot_keys, OBJECT, "left_anti"), keys, how)
+    warm = ev.join(F.broadcast(hot_wanted), keys, how)
+    return cold.unionByName(warm)
+
+
 def _rows_at_latest_second(log: DataFrame, at=None) -> DataFrame:
     """Every row at its object's greatest eventtime (not after ``at`` if given)."""
     scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
@@ -165,13 +187,12 @@ def restore_candidates(log: DataFrame, at) -> DataFrame:
     The test is per object and version, so no other object's versions (and no
     null) can hide a row; a null version is the text ``null`` on both sides. Both
     states come from one aggregate and one join over the log; the rows found are
-    then grouped by object and version (which spreads a hot object over its
-    versions), so the log is never read twice.
+    then grouped by object, version and sequencer with a map-side partial
+    aggregate, which collapses copies of an event before they are shuffled.
     """
     rows = _rows_at_both_seconds(log.select(*LOG_COLUMNS), at).withColumn("version", version_text("version"))
     is_at_live = (F.col("side") == "at") & (F.col("key") != "") & (F.col("eventname") != DELETED)
-    flags = (rows.repartition(*OBJECT, "version")
-             .groupBy(*OBJECT, "version", "sequencer")
+    flags = (rows.groupBy(*OBJECT, "version", "sequencer")
              .agg(F.max(is_at_live).alias("live_at"), F.max(F.col("side") == "now").alias("now_here")))
     in_now = F.max("now_here").over(Window.partitionBy(*OBJECT, "version"))
     return (flags.withColumn("_in_now", in_now)
@@ -179,25 +200,27 @@ def restore_candidates(log: DataFrame, at) -> DataFrame:
             .select("bucketname", "key", "version", "sequencer"))
 
 
-def _highest_sequencer(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
-    """Collapse rows to distinct (version, eventname) at the highest sequencer.
+def _highest_sequencer(rows: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Collapse rows to distinct (version, eventname) at the highest sequencer of
+    each ``group_keys`` group; ``eventtime`` is carried along.
 
-    ``rows`` hold one object's rows at a single second (plus ``extra_keys``);
-    ``eventtime`` is part of every key so the work reuses the partitioning of the
-    join that produced the rows.
+    Copies of an event collapse in the map-side partial aggregate. When the
+    groups are whole objects (one second each), the grouping deliberately does
+    not reuse the partitioning of the join that produced the rows, so adaptive
+    execution may split a skewed join partition (a hot group of copies).
     """
-    keys = OBJECT + ["eventtime"] + extra_keys
+    carried = [] if "eventtime" in group_keys else [F.max("eventtime").alias("eventtime")]
     collapsed = (rows.withColumn("version", version_text("version"))
                  .withColumn("_seq", sequencer_order("sequencer"))
-                 .groupBy(*keys, "_seq", "version", "eventname")
-                 .agg(F.max("sequencer").alias("sequencer")))
-    top = F.max("_seq").over(Window.partitionBy(*keys))
+                 .groupBy(*group_keys, "_seq", "version", "eventname")
+                 .agg(F.max("sequencer").alias("sequencer"), *carried))
+    top = F.max("_seq").over(Window.partitionBy(*group_keys))
     return collapsed.withColumn("_top", top).filter(F.col("_seq") == F.col("_top")).drop("_top", "_seq")
 
 
 def resolve_by_sequencer(log: DataFrame, at) -> DataFrame:
     """State at T reduced to the rows at the highest sequencer, redeliveries collapsed."""
-    best = _highest_sequencer(state_as_of(log, at), [])
+    best = _highest_sequencer(state_as_of(log, at), OBJECT)
     return best.select("bucketname", "key", "version", "eventname", "sequencer")
 
 
@@ -206,7 +229,7 @@ def tied_events(log: DataFrame) -> DataFrame:
     more than one distinct (version, eventname). Returns those rows' object,
     ``eventtime``, version (null as ``null``) and event name. Work is grouped by
     object and second, so a hot object spreads over its seconds."""
-    best = _highest_sequencer(log.select(*LOG_COLUMNS), [])
+    best = _highest_sequencer(log.select(*LOG_COLUMNS), OBJECT + ["eventtime"])
     n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT, "eventtime"))
     return (best.withColumn("_n", n).filter(F.col("_n") > 1)
             .select(*OBJECT, "eventtime", "version", "eventname"))
@@ -214,45 +237,70 @@ def tied_events(log: DataFrame) -> DataFrame:
 
 def version_conflicts(log: DataFrame, at) -> DataFrame:
     """Objects whose resolved state at T still holds more than one event."""
-    best = _highest_sequencer(state_as_of(log, at), [])
-    n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT, "eventtime"))
+    best = _highest_sequencer(state_as_of(log, at), OBJECT)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT))
     return (best.withColumn("_n", n).filter(F.col("_n") > 1)
             .select("bucketname", "key", "version", "eventname", "sequencer"))
 
 
-def _rows_at_both_seconds(ev: DataFrame, at, changed_only: bool = False) -> DataFrame:
+def object_times(ev: DataFrame, at) -> DataFrame:
+    """Per object: latest eventtime at or before T (``t_at``), latest overall
+    (``t_now``) and the number of log rows (``rows``). One partial aggregate."""
+    t = _at(at)
+    return (ev.groupBy(*OBJECT)
+            .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
+                 F.max("eventtime").alias("t_now"), F.count(F.lit(1)).alias("rows")))
+
+
+def _rows_at_both_seconds(ev: DataFrame, at, changed_only: bool = False, times: DataFrame | None = None,
+                          hot_rows: int | None = None) -> DataFrame:
     """Rows at each object's latest second <= T (``side = 'at'``) and latest second
     overall (``side = 'now'``), from one per-object aggregate and one join keyed on
     ``(bucketname, key, eventtime)``. With ``changed_only`` objects with no event
     after T are dropped before the join.
+
+    ``times`` may be given precomputed (:func:`object_times`, typically read back
+    from a written table); with ``hot_rows`` objects holding that many rows are
+    split off and matched by broadcast (:func:`_fetch_rows`).
     """
     t = _at(at)
-    times = (ev.groupBy(*OBJECT)
-             .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
-                  F.max("eventtime").alias("t_now")))
-    if changed_only:
-        times = times.filter(F.col("t_now") > t)
+    times = times if times is not None else object_times(ev, at)
+    kept = times.filter(F.col("t_now") > t) if changed_only else times
     sides = F.array(F.struct(F.col("t_at").alias("eventtime"), F.lit("at").alias("side")),
                     F.struct(F.col("t_now").alias("eventtime"), F.lit("now").alias("side")))
-    wanted = (times.select(*OBJECT, F.explode(sides).alias("w"))
+    wanted = (kept.select(*OBJECT, F.explode(sides).alias("w"))
               .select(*OBJECT, "w.eventtime", "w.side")
               .filter(F.col("eventtime").isNotNull()))
-    return ev.join(wanted, OBJECT + ["eventtime"], "inner")
+    if hot_rows is None:
+        return ev.join(wanted, OBJECT + ["eventtime"], "inner")
+    return _fetch_rows(ev, wanted, times.filter(F.col("rows") >= hot_rows), "inner")
+
 
+def _recovery_rows(log: DataFrame, include=(), exclude=()) -> DataFrame:
+    return (scope_buckets(log, include, exclude)
+            .filter(F.col("key") != "")
+            .select(*LOG_COLUMNS))
 
-def recovery_states(log: DataFrame, at, include=(), exclude=()) -> DataFrame:
+
+def recovery_times(log: DataFrame, at, include=(), exclude=()) -> DataFrame:
+    """:func:`object_times` over the rows recovery considers (scoped, non-empty keys)."""
+    return object_times(_recovery_rows(log, include, exclude), at)
+
+
+def recovery_states(log: DataFrame, at, include=(), exclude=(), times: DataFrame | None = None,
+                    hot_rows: int | None = None) -> DataFrame:
     """The two states recovery compares, for objects changed after T.
 
     Returns one row per distinct ``(version, eventname)`` at the highest sequencer
     of the object's latest second at or before T (``side = 'at'``) and of its
     latest second overall (``side = 'now'``). Objects with an empty key or no
     event after T are dropped before any join; the per-object times are
-    aggregated once and feed both sides.
+    aggregated once and feed both sides. ``times`` (from :func:`recovery_times`)
+    and ``hot_rows`` let a job reuse a written times table and split hot objects.
     """
-    ev = (scope_buckets(log, include, exclude)
-          .filter(F.col("key") != "")
-          .select(*LOG_COLUMNS))
-    return _highest_sequencer(_rows_at_both_seconds(ev, at, changed_only=True), ["side"])
+    ev = _recovery_rows(log, include, exclude)
+    rows = _rows_at_both_seconds(ev, at, changed_only=True, times=times, hot_rows=hot_rows)
+    return _highest_sequencer(rows, OBJECT + ["side"])
 
 
 def plan_from_states(states: DataFrame, skip_deletes: bool = False) -> DataFrame:
@@ -287,7 +335,7 @@ def plan_from_states(states: DataFrame, skip_deletes: bool = False) -> DataFrame
 def conflicts_from_states(states: DataFrame) -> DataFrame:
     """Tied rows of the objects whose state at T is ambiguous, for the conflict report."""
     at_rows = states.filter(F.col("side") == "at")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT, "eventtime"))
+    n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT))
     return (at_rows.withColumn("_n", n).filter(F.col("_n") > 1)
             .select("bucketname", "key", "version", "eventname", "sequencer"))
 

@@ -78,10 +78,11 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
                            on_conflict: str = "report", out_dir: str | None = None) -> DataFrame:
     """Decide per object what to restore or delete to return the buckets to ``at``.
 
-    Steps: validate ``at``; restrict buckets at the scan; compute both states once
-    and write them, then the plan, as work tables in the shared folder (cutting
-    the lineage, so a lost executor recomputes from those tables rather than from
-    the log); in ``error`` mode fail before anything is written to ``out_dir`` if
+    Steps: validate ``at``; restrict buckets at the scan; write the per-object
+    times, then both states, then the plan as work tables in the shared folder
+    (cutting the lineage, so a lost executor recomputes from those tables rather
+    than from the log; objects with very many rows are found in the times table
+    and matched by broadcast instead of shuffled); in ``error`` mode fail before anything is written to ``out_dir`` if
     an object is ambiguous; then write per-bucket restore and delete manifests and
     a conflict report with header. Returns the plan ``bucketname, key, action,
     version`` read from its work table.
@@ -91,7 +92,10 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
         raise ValueError("on_conflict is 'report' or 'error'")
     out = (out_dir or new_output_dir(spark, "recovery")).rstrip("/")
     work = new_output_dir(spark, "recovery-work")
-    states = R.recovery_states(_log(spark, tables_dir), at, include, exclude)
+    log = _log(spark, tables_dir)
+    R.recovery_times(log, at, include, exclude).write.parquet(f"{work}/times")
+    times = spark.read.parquet(f"{work}/times")
+    states = R.recovery_states(log, at, include, exclude, times=times, hot_rows=R.HOT_OBJECT_ROWS)
     states.write.parquet(f"{work}/states")
     states = spark.read.parquet(f"{work}/states")
 

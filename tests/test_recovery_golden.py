@@ -156,3 +156,17 @@ def test_repair_replaces_ties_so_recovery_proceeds(spark, tmp_path):
     fixed = sorted((r.version, r.eventtime.hour, r.sourceipaddress)
                    for r in repaired.filter(F.col("key") == "tie_unsequenced").collect())
     assert fixed == [("v19", 11, "10.0.0.1"), ("v19", 11, "203.0.113.9")]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_hot_object_path_gives_same_results(spark, data_root, hot_rows):
+    from conftest import rows_of
+    from stratalog.sources.tables import read_table
+    # the golden log plus a hot object whose latest second holds many copies
+    copies = [("b", "copied", "vc", C, DAY.replace(hour=11), "0A", None, DAY)] * 50
+    log = _log(spark).unionByName(spark.createDataFrame(copies, OBJECT_EVENTS))
+    real = read_table(spark, f"{data_root}/sf0.01", "object_events")
+    for lg, point in [(log, T), (real, "2026-03-20T00:00:00Z")]:
+        times = R.recovery_times(lg, point)
+        split = R.plan_from_states(R.recovery_states(lg, point, times=times, hot_rows=hot_rows))
+        assert rows_of(split.collect()) == rows_of(R.recovery_plan(lg, point).collect())

@@ -59,6 +59,10 @@ def test_applying_plan_restores_state_at_t(spark, objs):
     for o in range(len(objs)):
         key = f"k{o}"
         at, now = _state(rows, key, T_DT), _state(rows, key)
+        changed = any(r[1] == key and r[4] > T_DT for r in rows)
+        if not changed:
+            assert key not in plan  # nothing happened after T: nothing to do
+            continue
         if len(at) > 1:
             assert plan.get(key, (None,))[0] == "conflict"
             continue
