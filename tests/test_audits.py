@@ -18,7 +18,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
 
 
 def _inv(spark, rows):
-    """rows: (resource_type, resource_id, config dict or raw text, tags)"""
+    """Made-up inventory rows for the tests: (resource_type, resource_id, config dict or raw text, tags)."""
     data = []
     for i, (rtype, rid, cfg, tags) in enumerate(rows):
         text = cfg if isinstance(cfg, str) else json.dumps(cfg)
@@ -191,6 +191,7 @@ def test_select_by_tags_and_or(spark):
 
 
 def test_revocation_plan_with_and_without_delete(spark):
+    # made-up users, key ids and device serials for the test
     grants = spark.createDataFrame([
         ("u", "access_key", "AK1", "1", "Active", T0), ("u", "mfa_device", "arn:mfa/u", "1", None, T0),
         ("u", "mfa_device", "arn:u2f/u", "1", None, T0), ("u", "group", "g1", "1", None, T0),

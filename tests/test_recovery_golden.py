@@ -14,6 +14,7 @@ C, D = "Object Created", "Object Deleted"
 DAY = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
 T = "2024-01-15T10:00:00Z"
 
+# A made-up log, one case per rule and tie:
 # (key, [(event, version, hour, sequencer)], expected action, expected version)
 GOLDEN = [
     ("overwritten", [(C, "v1", 9, None), (C, "v2", 11, None)], "restore", "v1"),
