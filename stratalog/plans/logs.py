@@ -34,15 +34,16 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def validate_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every row with its first problem; write valid rows and quarantined rows apart.
 
-    The tagged rows are written once and both tables are split from that write,
-    so the log is scanned a single time. Returns every tagged row.
+    The tag is a per-row expression, so each table is written straight from a
+    scan of the log (no shuffle, and the log is written once in total). Returns
+    every tagged row, read back from the two tables.
     """
     out = (out_dir or new_output_dir(spark, "validate")).rstrip("/")
-    L.validate_event_log(_log(spark, tables_dir)).write.parquet(f"{out}/_tagged")
-    tagged = spark.read.parquet(f"{out}/_tagged")
+    tagged = L.validate_event_log(_log(spark, tables_dir))
     tagged.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/valid")
     tagged.filter(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    return tagged
+    valid = spark.read.parquet(f"{out}/valid").withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
