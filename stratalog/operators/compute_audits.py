@@ -169,10 +169,11 @@ def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots:
 
     Each volume has at most one parent, so the links form a functional graph.
     Walks that end at a volume without a parent are resolved by pointer doubling
-    (``log2 n`` self-joins, each written out to cut the lineage). Walks that run into a cycle stop
-    at the cycle node just before their entry point; cycles are found from the
-    doubled map, entries and lengths by a second doubling in which cycle nodes are
-    fixed points. No per-volume path is ever materialised.
+    (``log2 n`` self-joins, each written out to cut the lineage, stopping early
+    once no walk moves). Walks that run into a cycle stop at the cycle node just
+    before their entry point; cycles are found from the doubled map, entries and
+    lengths by a second doubling in which cycle nodes are fixed points. No
+    per-volume path is ever materialised.
     """
     vol_ids = volumes.select("volume_id").distinct()
     parents = _volume_parents(volumes, snapshots)
@@ -201,8 +202,7 @@ def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots:
     entry, _ = _jump(step2, rounds)  # v -> first cycle node or root, tail length
 
     cyc_edges = parents.join(on_cycle.withColumnRenamed("c", "volume_id"), "volume_id", "left_semi")
-    # cycle length: doubled sums over the cycle, counted as the number of members of
-    # the cycle, identified by its smallest member
+    # Each cycle is labelled by its smallest member; its length is its member count.
     members = _cycle_ids(cyc_edges, rounds)
     length = members.groupBy("cycle").agg(F.count(F.lit(1)).alias("cycle_len"))
     pred = cyc_edges.select(F.col("parent").alias("entry_node"), F.col("volume_id").alias("before_entry"))
