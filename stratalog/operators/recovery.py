@@ -87,21 +87,40 @@ def _fetch_rows(ev: DataFrame, wanted: DataFrame, hot: DataFrame, how: str) -> D
     return cold.unionByName(warm)
 
 
-def _rows_at_latest_second(log: DataFrame, at=None) -> DataFrame:
-    """Every row at its object's greatest eventtime (not after ``at`` if given)."""
+def latest_times(log: DataFrame, at=None) -> DataFrame:
+    """Per object: its greatest eventtime (not after ``at`` if given) and its
+    number of rows (``rows``), as one partial aggregate."""
     scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
-    latest = scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"))
-    return scoped.join(latest, OBJECT + ["eventtime"], "left_semi").select(*scoped.columns)
+    return scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"), F.count(F.lit(1)).alias("rows"))
 
 
-def state_as_of(log: DataFrame, at) -> DataFrame:
+def _rows_at_latest_second(log: DataFrame, at=None, latest: DataFrame | None = None,
+                           hot_rows: int | None = None) -> DataFrame:
+    """Every row at its object's greatest eventtime (not after ``at`` if given).
+
+    ``latest`` may be given precomputed (:func:`latest_times`, typically read
+    back from a written table); with ``hot_rows`` objects holding that many rows
+    are matched by broadcast instead of being shuffled (:func:`_fetch_rows`).
+    """
+    scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
+    if latest is None:
+        latest = scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"))
+    if hot_rows is None:
+        rows = scoped.join(latest.select(*OBJECT, "eventtime"), OBJECT + ["eventtime"], "left_semi")
+    else:
+        hot = latest.filter(F.col("rows") >= hot_rows)
+        rows = _fetch_rows(scoped, latest.select(*OBJECT, "eventtime"), hot, "left_semi")
+    return rows.select(*scoped.columns)
+
+
+def state_as_of(log: DataFrame, at, latest: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
     """Per object, every event at its latest eventtime <= T; ties and repeats kept."""
-    return _rows_at_latest_second(log.select(*LOG_COLUMNS), at)
+    return _rows_at_latest_second(log.select(*LOG_COLUMNS), at, latest, hot_rows)
 
 
-def current_state(log: DataFrame) -> DataFrame:
+def current_state(log: DataFrame, latest: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
     """Per object, every event at its latest eventtime in the whole log."""
-    return _rows_at_latest_second(log.select(*LOG_COLUMNS))
+    return _rows_at_latest_second(log.select(*LOG_COLUMNS), None, latest, hot_rows)
 
 
 def _event_order() -> Column:

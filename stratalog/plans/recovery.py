@@ -28,14 +28,24 @@ def scope_buckets(spark: SparkSession, tables_dir: str, include=(), exclude=())
     return R.scope_buckets(_log(spark, tables_dir), include, exclude)
 
 
+def _latest(spark: SparkSession, log: DataFrame, at) -> DataFrame:
+    """Per-object latest times and row counts, written to the shared folder so the
+    hot-object split and the join read one small table instead of re-aggregating."""
+    work = new_output_dir(spark, "latest-times")
+    R.latest_times(log, at).write.parquet(work)
+    return spark.read.parquet(work)
+
+
 def state_as_of(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Per object, every event at its latest eventtime not after ``at``."""
-    return R.state_as_of(_log(spark, tables_dir), at)
+    log = _log(spark, tables_dir)
+    return R.state_as_of(log, at, latest=_latest(spark, log, at), hot_rows=R.HOT_OBJECT_ROWS)
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per object, every event at its latest eventtime."""
-    return R.current_state(_log(spark, tables_dir))
+    log = _log(spark, tables_dir)
+    return R.current_state(log, latest=_latest(spark, log, None), hot_rows=R.HOT_OBJECT_ROWS)
 
 
 def last_event(spark: SparkSession, tables_dir: str, at: str | None = DEFAULT_POINT) -> DataFrame:

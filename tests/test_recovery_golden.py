@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalog.operators import recovery as R
-from stratalog.schemas import OBJECT_EVENTS
+from stratalog.schemas import LOG_COLUMNS, OBJECT_EVENTS
 
 C, D = "Object Created", "Object Deleted"
 DAY = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
@@ -171,3 +171,7 @@ def test_hot_object_path_gives_same_results(spark, data_root, hot_rows):
         times = R.recovery_times(lg, point)
         split = R.plan_from_states(R.recovery_states(lg, point, times=times, hot_rows=hot_rows))
         assert rows_of(split.collect()) == rows_of(R.recovery_plan(lg, point).collect())
+        for bound in (point, None):
+            latest = R.latest_times(lg, bound)
+            split_rows = R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound, latest, hot_rows)
+            assert rows_of(split_rows.collect()) == rows_of(R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound).collect())
