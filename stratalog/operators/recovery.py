@@ -50,18 +50,25 @@ def _at(at) -> Column:
     return F.lit(recovery_point(at))
 
 
-def scope_buckets(df: DataFrame, include=(), exclude=()) -> DataFrame:
+def scope_buckets(df: DataFrame, include=(), exclude=(), prefixes=()) -> DataFrame:
     """Keep rows of chosen buckets; exclusion wins and an empty include means all.
 
-    Applied first, so the bucket filter reaches the scan (and prunes partitions
-    when the log is partitioned by bucket).
+    ``prefixes`` optionally limits the keys as well (a key is kept when it starts
+    with any of them), for a partial recovery of a large bucket. Applied first,
+    so the filters reach the scan (and prune partitions when the log is
+    partitioned by bucket).
     """
-    include, exclude = list(include or ()), list(exclude or ())
+    include, exclude, prefixes = list(include or ()), list(exclude or ()), list(prefixes or ())
     out = df
     if exclude:
         out = out.filter(~F.col("bucketname").isin(exclude))
     if include:
         out = out.filter(F.col("bucketname").isin(include))
+    if prefixes:
+        cond = F.col("key").startswith(prefixes[0])
+        for prefix in prefixes[1:]:
+            cond = cond | F.col("key").startswith(prefix)
+        out = out.filter(cond)
     return out
 
 
@@ -295,19 +302,19 @@ def _rows_at_both_seconds(ev: DataFrame, at, changed_only: bool = False, times:
     return _fetch_rows(ev, wanted, times.filter(F.col("rows") >= hot_rows), "inner")
 
 
-def _recovery_rows(log: DataFrame, include=(), exclude=()) -> DataFrame:
-    return (scope_buckets(log, include, exclude)
+def _recovery_rows(log: DataFrame, include=(), exclude=(), prefixes=()) -> DataFrame:
+    return (scope_buckets(log, include, exclude, prefixes)
             .filter(F.col("key") != "")
             .select(*LOG_COLUMNS))
 
 
-def recovery_times(log: DataFrame, at, include=(), exclude=()) -> DataFrame:
+def recovery_times(log: DataFrame, at, include=(), exclude=(), prefixes=()) -> DataFrame:
     """:func:`object_times` over the rows recovery considers (scoped, non-empty keys)."""
-    return object_times(_recovery_rows(log, include, exclude), at)
+    return object_times(_recovery_rows(log, include, exclude, prefixes), at)
 
 
 def recovery_states(log: DataFrame, at, include=(), exclude=(), times: DataFrame | None = None,
-                    hot_rows: int | None = None) -> DataFrame:
+                    hot_rows: int | None = None, prefixes=()) -> DataFrame:
     """The two states recovery compares, for objects changed after T.
 
     Returns one row per distinct ``(version, eventname)`` at the highest sequencer
@@ -317,7 +324,7 @@ def recovery_states(log: DataFrame, at, include=(), exclude=(), times: DataFrame
     aggregated once and feed both sides. ``times`` (from :func:`recovery_times`)
     and ``hot_rows`` let a job reuse a written times table and split hot objects.
     """
-    ev = _recovery_rows(log, include, exclude)
+    ev = _recovery_rows(log, include, exclude, prefixes)
     rows = _rows_at_both_seconds(ev, at, changed_only=True, times=times, hot_rows=hot_rows)
     return _highest_sequencer(rows, OBJECT + ["side"])
 
@@ -359,7 +366,8 @@ def conflicts_from_states(states: DataFrame) -> DataFrame:
             .select("bucketname", "key", "version", "eventname", "sequencer"))
 
 
-def recovery_plan(log: DataFrame, at, include=(), exclude=(), skip_deletes: bool = False) -> DataFrame:
+def recovery_plan(log: DataFrame, at, include=(), exclude=(), skip_deletes: bool = False,
+                  prefixes=()) -> DataFrame:
     """Per object, the action that returns the buckets to T.
 
     Let A be the object's events at its latest second <= T and C those at its
@@ -374,7 +382,7 @@ def recovery_plan(log: DataFrame, at, include=(), exclude=(), skip_deletes: bool
     Any event name other than create and delete counts as live for restore but
     never triggers a delete. Returns ``bucketname, key, action, version``.
     """
-    return plan_from_states(recovery_states(log, at, include, exclude), skip_deletes)
+    return plan_from_states(recovery_states(log, at, include, exclude, prefixes=prefixes), skip_deletes)
 
 
 def recovery_action_summary(plan: DataFrame) -> DataFrame:

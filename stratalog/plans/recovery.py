@@ -85,7 +85,8 @@ def changes_since(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT)
 
 def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                            include=(), exclude=(), skip_deletes: bool = False,
-                           on_conflict: str = "report", out_dir: str | None = None) -> DataFrame:
+                           on_conflict: str = "report", out_dir: str | None = None,
+                           prefixes=()) -> DataFrame:
     """Decide per object what to restore or delete to return the buckets to ``at``.
 
     Steps: validate ``at``; restrict buckets at the scan; write the per-object
@@ -103,9 +104,10 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     out = (out_dir or new_output_dir(spark, "recovery")).rstrip("/")
     work = new_output_dir(spark, "recovery-work")
     log = _log(spark, tables_dir)
-    R.recovery_times(log, at, include, exclude).write.parquet(f"{work}/times")
+    R.recovery_times(log, at, include, exclude, prefixes).write.parquet(f"{work}/times")
     times = spark.read.parquet(f"{work}/times")
-    states = R.recovery_states(log, at, include, exclude, times=times, hot_rows=R.HOT_OBJECT_ROWS)
+    states = R.recovery_states(log, at, include, exclude, times=times, hot_rows=R.HOT_OBJECT_ROWS,
+                               prefixes=prefixes)
     states.write.parquet(f"{work}/states")
     states = spark.read.parquet(f"{work}/states")
 

@@ -56,10 +56,12 @@ def test_plan_is_native_and_never_pairs_blindly(spark, data_root, name):
 
 def test_recovery_scan_is_pruned_and_bucket_filter_pushed(spark, data_root):
     log = read_table(spark, f"{data_root}/sf0.001", "object_events")
-    plan = _plan(R.recovery_plan(log, "2026-03-20T00:00:00Z", include=["a", "b"], exclude=["b"]))
+    plan = _plan(R.recovery_plan(log, "2026-03-20T00:00:00Z", include=["a", "b"], exclude=["b"],
+                                 prefixes=["users/"]))
     scans = re.findall(r"ReadSchema: struct<(.*?)>", plan)
     assert scans and all("ingested_at" not in s and "sourceipaddress" not in s for s in scans)
     assert re.search(r"PushedFilters: \[.*In\(bucketname", plan)
     assert "Not(EqualTo(bucketname,b))" in plan
+    assert "StringStartsWith(key,users/)" in plan
     # the per-object times are aggregated once and feed both recovery states
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2

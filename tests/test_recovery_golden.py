@@ -175,3 +175,10 @@ def test_hot_object_path_gives_same_results(spark, data_root, hot_rows):
             latest = R.latest_times(lg, bound)
             split_rows = R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound, latest, hot_rows)
             assert rows_of(split_rows.collect()) == rows_of(R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound).collect())
+
+
+def test_prefix_scope_limits_the_plan(spark):
+    full = {r.key: (r.action, r.version) for r in R.recovery_plan(_log(spark), T).collect()}
+    part = {r.key: (r.action, r.version)
+            for r in R.recovery_plan(_log(spark), T, prefixes=["tie_", "new"]).collect()}
+    assert part == {k: v for k, v in full.items() if k.startswith(("tie_", "new"))}
