@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import knn, language, mixing, url_filter, warc
+from stratalog.llm import knn, language, mixing, near_duplicates, url_filter, warc
 from stratalog.sources.tables import read_table
 
 
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates (five-word shingles, similarity 0.8)."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle=5, threshold=0.8)
+
+
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language; one document in four is held out from learning."""
     documents = read_table(spark, tables_dir, "documents").select(
