@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import knn, language, mixing, near_duplicates, url_filter, warc
+from stratalog.llm import knn, language, mixing, near_duplicates, repeated_passages, url_filter, warc
 from stratalog.sources.tables import read_table
 
 
@@ -18,6 +18,12 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle=5, threshold=0.8)
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier one has."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language; one document in four is held out from learning."""
     documents = read_table(spark, tables_dir, "documents").select(
