@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import knn, language, mixing, near_duplicates, repeated_passages, url_filter, warc
+from stratalog.llm import (fingerprints, knn, language, mixing, near_duplicates, pieces, repeated_passages, url_filter,
+                           warc)
 from stratalog.sources.tables import read_table
 
 
@@ -47,6 +48,15 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  allow=["example.net/en/", "org/fr/"])
 
 
+def subword_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword pieces with a tenth of the merges skipped, and whether they give its text back."""
+    model = pieces.load_model(pieces.model_path())
+    encoded = pieces.encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model,
+                                      dropout=0.1)
+    return pieces.decode_documents(encoded, model).select(
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives and report what reading them back yields."""
     index = warc.write_archives(read_table(spark, tables_dir, "pages"))
@@ -57,3 +67,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half corpus lengths takes of every document."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of its edited form and its likeness to the next document."""
+    found = fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
