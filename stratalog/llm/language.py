@@ -166,3 +166,13 @@ def identify_languages(documents: DataFrame, profiles: dict[str, list[int]],
 
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
     return kept.mapInArrow(identify, schema)
+
+
+def keep_known_languages(documents: DataFrame, min_score: float = 0.2) -> DataFrame:
+    """``documents`` whose text is in a language that the labelled ones among them teach.
+
+    Texts without a letter and those with a score below ``min_score`` go: they resemble no
+    language's profile. A wrong label keeps its document. All columns are kept.
+    """
+    judged = identify_languages(documents, learn_profiles(documents))
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(*documents.columns)

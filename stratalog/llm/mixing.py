@@ -61,14 +61,15 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     the one at the cut in part. A source's ranges of the key are summed first; only then
     do running sums go through single ranges, so a hot source is spread over many tasks.
 
-    Returns ``doc_id, source, size, source_size, target, taken``, one row a document.
+    Returns ``doc_id, row_id, source, size, source_size, target, taken``, one row a
+    document; ``row_id`` is a hash of id and text.
     A null text has size 0. Repeated rows are documents of their own; equal ones may
     swap places. Null sources form one source. An empty table gives an empty result.
     """
     # A null source has a key of its own, so that plain joins and windows keep it.
     source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     sized = (documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                              source_key.alias("_source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
+                              source_key.alias("_source"), F.xxhash64("doc_id", "text").alias("row_id"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
              .withColumn("_range", F.shiftrightunsigned("_key", 64 - range_bits)))
     sized = work_table(sized, "mix-sizes")
     ranges = sized.groupBy("_source", "_range").agg(F.sum("size").alias("_size"), F.min("source").alias("source"))
@@ -83,6 +84,20 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     partly = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before") - F.col("_inside")))
     return (sized.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(offsets, ["_source", "_range"])
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "row_id", "source", "size", "source_size", "target",
                     F.when(F.col("size") == 0, F.lit(0)).otherwise(rounds * F.col("size") + partly)
                     .cast("long").alias("taken")))
+
+
+def mixed_documents(documents: DataFrame, **options: float) -> DataFrame:
+    """``documents`` as the mix repeats and leaves them out, all columns kept.
+
+    Documents stay whole: the one at a source's cut is there once more if at least half of
+    it fits. ``options`` are those of :func:`mix_sources`. Rows that repeat id and text are
+    all taken as often as the one that is taken most.
+    """
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = (mix_sources(documents, **options).where("taken > 0").select(F.col("row_id").alias("_row_id"), copies.alias("_copies"))
+             .groupBy("_row_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
+    return (documents.withColumn("_row_id", F.xxhash64("doc_id", "text")).join(taken, "_row_id")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns))

@@ -197,13 +197,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float)
 
 def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: float = 0.8,
                            rows: int = BAND_ROWS, bands: int = BANDS) -> DataFrame:
-    """The class of near duplicates of every document: ``doc_id, class_id, is_first``.
+    """The class of near duplicates of every document: ``doc_id, row_id, class_id, is_first``.
 
     ``documents`` has ``doc_id`` and ``text``. Two texts are linked if the counts of their
     ``shingle``-word shingles have a weighted Jaccard similarity of ``threshold`` or more.
     Linked documents, and those linked through others, form a class. It is named by its
     smallest ``doc_id``, whose row has ``is_first``; a document without a link has a class
-    of its own. There is one row for each input row.
+    of its own. There is one row for each input row; ``row_id`` is a hash of id and text.
 
     Equal texts are one text from the start. Weighted MinHash signatures, cut into
     ``bands`` bands of ``rows`` coordinates, find the candidates, a few for each text.
@@ -240,12 +240,24 @@ def _named_classes(documents: DataFrame, component: DataFrame) -> DataFrame:
     """Name every class by its smallest document."""
     alone = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]")) == 0
     rows = work_table(
-        documents.select("doc_id", F.when(~alone, F.xxhash64("text")).alias("id")).join(component, "id", "left")
-        .select("doc_id", F.coalesce("component", "id").alias("_class"), F.monotonically_increasing_id().alias("_row")),
+        documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"),
+                         F.when(~alone, F.xxhash64("text")).alias("id")).join(component, "id", "left")
+        .select("doc_id", "row_id", F.coalesce("component", "id").alias("_class"), F.monotonically_increasing_id().alias("_row")),
         "near-rows")
     # The first row of a class: its smallest id, null ids last.
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
     first = rows.where("_class is not null").groupBy("_class").agg(F.min(place).alias("_first"))
     return (rows.join(first, "_class", "left")
-            .select("doc_id", F.when(F.col("_class").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
+            .select("doc_id", "row_id", F.when(F.col("_class").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
                     .alias("class_id"), F.coalesce(F.col("_first._row") == F.col("_row"), F.lit(True)).alias("is_first")))
+
+
+def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
+    """``documents`` with the first one of each class of near duplicates, all columns kept.
+
+    Of rows that repeat id and text, one stays. ``options`` are those of
+    :func:`near_duplicate_classes`.
+    """
+    first = near_duplicate_classes(documents, **options).where("is_first").select(F.col("row_id").alias("_row_id"))
+    return (documents.withColumn("_row_id", F.xxhash64("doc_id", "text")).join(first, "_row_id", "left_semi")
+            .dropDuplicates(["_row_id"]).select(*documents.columns))

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import (fingerprints, knn, language, mixing, near_duplicates, pieces, repeated_passages, url_filter,
-                           warc)
+from stratalog.llm import (fingerprints, knn, language, mixing, near_duplicates, personal_data, pieces, repeated_passages,
+                           url_filter, warc)
 from stratalog.sources.tables import read_table
 
 
 def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates (five-word shingles, similarity 0.8)."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle=5, threshold=0.8)
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle=5, threshold=0.8)
+    return classes.select("doc_id", "class_id", "is_first")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +58,16 @@ def subword_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: numbers by format, a digest of their places, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda x: x["is_base"])
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, personal_data.FORMATS),
+                        F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives and report what reading them back yields."""
     index = warc.write_archives(read_table(spark, tables_dir, "pages"))
