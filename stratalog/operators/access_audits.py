@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.functions.joins import broadcast_if_small
 from stratalog.operators.inventory import resources_of_type
 
 # Revocation steps: (step, kind, action, only with delete). Step order is the order
@@ -44,7 +43,7 @@ def revocation_plan(spark: SparkSession, grants: DataFrame, users: DataFrame | N
     """
     rows = grants.select("username", "kind", "grant_id")
     if users is not None:
-        rows = rows.join(broadcast_if_small(users.select("username").distinct()), "username", "left_semi")
+        rows = rows.join(users.select("username").distinct(), "username", "left_semi")
     rows = rows.distinct()
     plan = rows.join(F.broadcast(revocation_rules(spark, delete)), "kind", "inner")
     mfa_delete = (F.col("kind") == "mfa_device") & (F.col("action") == "delete")
@@ -52,6 +51,23 @@ def revocation_plan(spark: SparkSession, grants: DataFrame, users: DataFrame | N
     return plan.select("username", "step", "kind", "grant_id", "action")
 
 
+def directory_user_import_ids(inventory: DataFrame, names: DataFrame | None) -> DataFrame:
+    """User names to the ids under which their directory users are imported.
+
+    An import id is ``<store>/<user id>``. A name has one row for each store that knows it,
+    with the smallest user id there; a name that no complete directory row identifies
+    (store, name and id) has status ``no_user``. ``names`` has a ``username`` column; None
+    means every name in the directory.
+    """
+    users = resources_of_type(inventory, "directory_user").select("cfg.username", "cfg.store_id", "cfg.user_id")
+    known = (users.filter("username is not null and store_id is not null and user_id is not null")
+             .groupBy("username", "store_id").agg(F.min("user_id").alias("user_id")))
+    wanted = (users if names is None else names).select("username").filter("username is not null").distinct()
+    return wanted.join(known, "username", "left").select(
+        "username", "store_id", "user_id", F.concat("store_id", F.lit("/"), "user_id").alias("import_id"),
+        F.when(F.col("user_id").isNull(), F.lit("no_user")).otherwise(F.lit("ok")).alias("status"))
+
+
 def resolve_memberships(inventory: DataFrame, names: DataFrame | None, group_id: str) -> DataFrame:
     """User names to directory user ids and their membership ids in ``group_id``.
 
@@ -65,7 +81,7 @@ def resolve_memberships(inventory: DataFrame, names: DataFrame | None, group_id:
              .groupBy(F.col("cfg.username").alias("username"))
              .agg(F.min("cfg.user_id").alias("user_id")))
     members = (resources_of_type(inventory, "group_membership")
-               .filter(F.col("cfg.group_id") == group_id)
+               .filter((F.col("cfg.group_id") == group_id) & F.col("cfg.membership_id").isNotNull())
                .groupBy(F.col("cfg.user_id").alias("user_id"))
                .agg(F.min(F.struct(F.col("cfg.membership_id").alias("m"),
                                    F.col("cfg.store_id").alias("s"))).alias("_m")))

@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.joins import broadcast_if_small
-
 # The minimum TLS protocol names a distribution accepts.
 TLS_PROTOCOLS = ("SSLv3", "TLSv1", "TLSv1_2016", "TLSv1.1_2016", "TLSv1.2_2018",
                  "TLSv1.2_2019", "TLSv1.2_2021")
@@ -56,10 +54,11 @@ def exposure_findings(origins: DataFrame, buckets: DataFrame) -> DataFrame:
     (neither trusted signers nor trusted key groups). No policy, an unknown bucket
     or unparsable policy text gives no policy finding.
     """
-    pol = broadcast_if_small(buckets.select(F.col("name").alias("bucket"), "policy"))
-    rows = origins.join(pol, "bucket", "left")
+    # Each policy becomes one flag before the join, so no policy text is moved.
+    flagged = buckets.select(F.col("name").alias("bucket"), policy_allows_wildcard(F.col("policy")).alias("wildcard"))
+    rows = origins.join(flagged, "bucket", "left")
     methods = F.coalesce(F.col("allowed_methods"), F.array().cast("array<string>"))
-    finding = (F.when(F.coalesce(policy_allows_wildcard(F.col("policy")), F.lit(False)), F.lit("insecure_policy"))
+    finding = (F.when(F.coalesce("wildcard", F.lit(False)), F.lit("insecure_policy"))
                .when(F.array_contains(methods, "PUT") | F.array_contains(methods, "DELETE"),
                      F.lit("insecure_method"))
                .when(~(F.coalesce(F.col("trusted_signers"), F.lit(False))
@@ -69,6 +68,27 @@ def exposure_findings(origins: DataFrame, buckets: DataFrame) -> DataFrame:
             .filter(F.col("finding").isNotNull()))
 
 
+def origin_override_plan(distributions: DataFrame, overrides: DataFrame) -> DataFrame:
+    """What moving origins to new domains would change.
+
+    ``overrides`` holds ``distribution_id, origin_id, new_domain`` and a ``position``; a
+    repeated origin keeps its last row. There is one row for each override and origin of
+    that id, ``changed`` or ``unchanged``. An override without an origin has one row, with
+    status ``unknown_distribution`` or ``unknown_origin``.
+    """
+    last = F.max(F.struct("position", "new_domain")).alias("_l")
+    wanted = (overrides.groupBy("distribution_id", "origin_id").agg(last)
+              .select("distribution_id", "origin_id", F.col("_l.new_domain").alias("new_domain")))
+    origins = distributions.select(F.col("id").alias("distribution_id"), F.explode("origins").alias("o")).select(
+        "distribution_id", F.col("o.id").alias("origin_id"), F.col("o.domain").alias("old_domain"), F.lit(True).alias("_found"))
+    known = distributions.select(F.col("id").alias("distribution_id"), F.lit(True).alias("_known")).distinct()
+    status = (F.when(F.col("_known").isNull(), F.lit("unknown_distribution"))
+              .when(F.col("_found").isNull(), F.lit("unknown_origin"))
+              .when(F.col("old_domain").eqNullSafe(F.col("new_domain")), F.lit("unchanged")).otherwise(F.lit("changed")))
+    return (wanted.join(origins, ["distribution_id", "origin_id"], "left").join(known, "distribution_id", "left")
+            .select("distribution_id", "origin_id", "old_domain", "new_domain", status.alias("status")))
+
+
 def origin_exposure_report(findings: DataFrame) -> DataFrame:
     """Findings per distribution and kind: behaviours and distinct buckets."""
     return findings.groupBy("distribution_id", "finding").agg(

@@ -250,14 +250,15 @@ def resolve_by_sequencer(log: DataFrame, at) -> DataFrame:
     return best.select("bucketname", "key", "version", "eventname", "sequencer")
 
 
-def tied_events(log: DataFrame) -> DataFrame:
-    """Every tie in an object's history: a second whose highest-sequencer rows hold
-    more than one distinct (version, eventname). Returns those rows' object,
+def unsequenced_ties(log: DataFrame) -> DataFrame:
+    """Every second of an object that no sequencer orders: its rows all lack one and
+    hold more than one distinct (version, eventname). Returns those rows' object,
     ``eventtime``, version (null as ``null``) and event name. Work is grouped by
     object and second, so a hot object spreads over its seconds."""
     best = _highest_sequencer(log.select(*LOG_COLUMNS), OBJECT + ["eventtime"])
     n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT, "eventtime"))
-    return (best.withColumn("_n", n).filter(F.col("_n") > 1)
+    return (best.withColumn("_n", n)
+            .filter((F.col("_n") > 1) & (F.coalesce(F.col("sequencer"), F.lit("")) == ""))
             .select(*OBJECT, "eventtime", "version", "eventname"))
 
 

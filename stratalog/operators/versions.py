@@ -7,11 +7,10 @@ Listing keys are percent-encoded; every operator decodes them with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions import percent_decode
-from stratalog.functions.joins import broadcast_if_small
+from stratalog.functions import percent_decode, sequencer_order
 from stratalog.operators.recovery import CREATED, DELETED, OBJECT
 
 
@@ -28,6 +27,13 @@ def distinct_object_keys(keys: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _listing_order() -> Column:
+    """The greatest of an object's listing rows is its latest version."""
+    return F.struct(F.coalesce(F.col("is_latest"), F.lit(False)).alias("l"),
+                    F.col("last_modified").alias("t"), F.col("version").alias("v"),
+                    F.col("is_delete_marker").alias("m"))
+
+
 def latest_version(versions: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """Per object, its latest version or delete marker.
 
@@ -39,10 +45,7 @@ def latest_version(versions: DataFrame, objects: DataFrame | None = None) -> Dat
     listing = decode_keys(versions)
     if objects is not None:
         listing = listing.join(objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
-    order = F.struct(F.coalesce(F.col("is_latest"), F.lit(False)).alias("l"),
-                     F.col("last_modified").alias("t"), F.col("version").alias("v"),
-                     F.col("is_delete_marker").alias("m"))
-    best = listing.groupBy(*OBJECT).agg(F.max(order).alias("b"))
+    best = listing.groupBy(*OBJECT).agg(F.max(_listing_order()).alias("b"))
     return best.select(*OBJECT, F.col("b.v").alias("version"),
                        F.col("b.m").alias("is_delete_marker"), F.col("b.t").alias("last_modified"))
 
@@ -54,7 +57,7 @@ def backfill_events(objects: DataFrame, versions: DataFrame, source_ip: str | No
     other version ``Object Created``; there is no sequencer. Objects without
     listing rows give no event.
     """
-    latest = latest_version(versions, objects)
+    latest = latest_version(versions).join(objects.select(*OBJECT).distinct(), OBJECT, "left_semi")
     return latest.select(
         *OBJECT, "version",
         F.when(F.col("is_delete_marker"), F.lit(DELETED)).otherwise(F.lit(CREATED)).alias("eventname"),
@@ -62,6 +65,23 @@ def backfill_events(objects: DataFrame, versions: DataFrame, source_ip: str | No
         F.lit(source_ip).cast("string").alias("sourceipaddress"))
 
 
+def settle_ties(ties: DataFrame, versions: DataFrame, source_ip: str | None = None) -> DataFrame:
+    """One event for each tied second, from those of its versions that are still listed.
+
+    ``ties`` has ``eventtime`` and ``version`` for every tied row of an object. Among the
+    listed ones the latest wins, as in :func:`latest_version`; it gets the tied second, so
+    the object's history keeps an event there. A second none of whose versions is listed
+    gives no event.
+    """
+    listing = decode_keys(versions).withColumn("version", F.coalesce("version", F.lit("null")))
+    tied = ties.select(*OBJECT, "version", "eventtime").distinct()
+    best = listing.join(tied, OBJECT + ["version"]).groupBy(*OBJECT, "eventtime").agg(F.max(_listing_order()).alias("b"))
+    return best.select(
+        *OBJECT, F.col("b.v").alias("version"),
+        F.when(F.col("b.m"), F.lit(DELETED)).otherwise(F.lit(CREATED)).alias("eventname"), "eventtime",
+        F.lit(source_ip).cast("string").alias("sourceipaddress"))
+
+
 def keys_without_versions(objects: DataFrame, versions: DataFrame) -> DataFrame:
     """Requested objects that have no listing row (reported by the repair job)."""
     listed = decode_keys(versions).select(*OBJECT).distinct()
@@ -109,7 +129,7 @@ def undelete_plan(versions: DataFrame, buckets: DataFrame, latest_only: bool = F
     missing from ``buckets`` are skipped. Distinct rows.
     """
     markers = decode_keys(versions.filter(F.col("is_delete_marker")))
-    markers = markers.join(broadcast_if_small(enabled_buckets(buckets)), "bucketname", "left_semi")
+    markers = markers.join(enabled_buckets(buckets), "bucketname", "left_semi")
     if latest_only:
         latest = latest_version(versions).filter(F.col("is_delete_marker"))
         markers = markers.join(latest.select(*OBJECT, "version"), OBJECT + ["version"], "left_semi")
@@ -122,45 +142,35 @@ def undelete_summary(plan: DataFrame) -> DataFrame:
                                           F.count_distinct("key").alias("objects"))
 
 
-def match_backup_keys(versions: DataFrame, dbs: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+def match_backup_keys(versions: DataFrame, dbs: DataFrame) -> DataFrame:
     """Listing objects whose decoded key names a database and its host.
 
     ``dbs`` holds ``db_name, db_host`` and a ``position`` giving list order; a
     repeated name keeps its last row. A key matches when it contains the name and
-    the host with every ``.`` replaced by ``_`` (case-sensitive).
+    the host with every ``.`` replaced by ``_`` (case-sensitive). An empty name is in
+    every key; a null name or host is in none.
 
-    A control list of checked small size is broadcast to a substring join. A
-    larger list is matched exactly without any cross product: every key is cut
-    into its substrings of each length a database name has, and those are
-    equi-joined to the names before the host test.
+    Keys are cut into pieces as long as the shortest name. A piece that starts a name
+    is found by an equi-join, whatever the length of the list, and only those keys are
+    searched for the whole name and the host.
     """
     last = F.max(F.struct(F.col("position").alias("p"), F.col("db_host").alias("h")))
     control = (dbs.groupBy("db_name").agg(last.alias("_l"))
                .select("db_name", F.col("_l.h").alias("db_host"))
                .withColumn("_host_token", F.replace(F.col("db_host"), F.lit("."), F.lit("_"))))
     keys = decode_keys(versions).select(*OBJECT).distinct()
-    host_ok = F.col("key").contains(F.col("_host_token"))
-    out = ["bucketname", "key", "db_name", "db_host"]
-    if control.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cond = F.col("key").contains(F.col("db_name")) & host_ok
-        return keys.join(F.broadcast(control), cond, "inner").select(*out)
-    # Name lengths are bounded by the longest name, so this list is small.
-    lengths = [r[0] for r in control.select(F.length("db_name").alias("n")).distinct().collect()]
-    parts = []
-    for n in lengths:
-        named = control.filter(F.length("db_name") == n)
-        if n == 0:
-            cand = keys.join(named, F.lit(True), "inner")
-        else:
-            starts = F.sequence(F.lit(1), F.greatest(F.length("key") - F.lit(n - 1), F.lit(0)))
-            grams = keys.select(*OBJECT, F.explode(F.array_distinct(F.transform(
-                starts, lambda i: F.substring(F.col("key"), i, n)))).alias("db_name"))
-            cand = grams.join(named, "db_name", "inner")
-        parts.append(cand.filter(host_ok).select(*out))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.distinct()
+    named = control.filter(F.col("db_name") != "")
+    size = named.agg(F.min(F.length("db_name"))).first()[0] or 1
+    starts = F.sequence(F.lit(1), F.length("key") - (size - 1))
+    pieces = (keys.filter(F.length("key") >= size)
+              .select(*OBJECT, F.explode(F.array_distinct(F.transform(
+                  starts, lambda i: F.substring(F.col("key"), i, F.lit(size))))).alias("_piece")))
+    found = (pieces.join(named.withColumn("_piece", F.substring("db_name", 1, size)), "_piece")
+             .filter(F.col("key").contains(F.col("db_name"))))
+    unnamed = keys.withColumn("db_name", F.lit("")).join(control, "db_name")
+    columns = ["bucketname", "key", "db_name", "db_host", "_host_token"]
+    return (found.select(*columns).unionByName(unnamed.select(*columns))
+            .filter(F.col("key").contains(F.col("_host_token"))).drop("_host_token").distinct())
 
 
 def noncurrent_version_storage(versions: DataFrame) -> DataFrame:
@@ -181,9 +191,50 @@ def noncurrent_version_storage(versions: DataFrame) -> DataFrame:
 
 def expired_delete_markers(versions: DataFrame) -> DataFrame:
     """Objects whose listing holds only delete markers: nothing is left to restore,
-    so the markers can be removed outright."""
+    so the markers can be removed outright. Repeated rows of a marker count once."""
     per_object = decode_keys(versions).groupBy(*OBJECT).agg(
         F.count_if(~F.col("is_delete_marker")).alias("_versions"),
-        F.count(F.lit(1)).alias("markers"),
+        F.count_distinct(F.coalesce("version", F.lit("null"))).alias("markers"),
         F.max("last_modified").alias("latest_modified"))
     return per_object.filter(F.col("_versions") == 0).select(*OBJECT, "markers", "latest_modified")
+
+
+def object_size_history(versions: DataFrame, log: DataFrame) -> DataFrame:
+    """Live objects and their bytes per bucket and UTC day, from the listing and the log.
+
+    Creations and deletions in the log and the listing's rows, at their time of change, make
+    up each object's history. An object is live on a day if its last change before midnight
+    is a creation; of changes in one second the last is the one with the highest sequencer,
+    then the greatest version, then a deletion. Its size is the listed one of that version
+    and second; without one it counts in ``unsized_objects`` and adds no bytes.
+
+    Changes are first reduced to one an object and day, so a much changed object is small
+    before its days are put in order. A day's totals are running sums of what changed, and
+    every day has a row, from the bucket's first change to the last one anywhere.
+    """
+    second = lambda column: F.date_trunc("second", F.col(column)).alias("t")
+    text = F.coalesce("version", F.lit("null")).alias("version")
+    listed = decode_keys(versions).select(
+        *OBJECT, text, second("last_modified"), F.coalesce("is_delete_marker", F.lit(False)).alias("deleted"), "size",
+        F.lit(None).cast("string").alias("sequencer"))
+    logged = log.filter(F.col("eventname").isin(CREATED, DELETED)).select(
+        *OBJECT, text, second("eventtime"), (F.col("eventname") == DELETED).alias("deleted"),
+        F.lit(None).cast("bigint").alias("size"), "sequencer")
+    changes = (listed.unionByName(logged).groupBy(*OBJECT, "version", "t", "deleted")
+               .agg(F.max(sequencer_order("sequencer")).alias("seq"), F.max("size").alias("size")))
+    last = F.max(F.struct("t", "seq", "version", "deleted", "size"))
+    daily = changes.groupBy(*OBJECT, F.to_date("t").alias("day")).agg(last.alias("s"))
+    live = (~F.col("s.deleted")).cast("bigint")
+    daily = daily.select(*OBJECT, "day", live.alias("live_objects"),
+                         (live * F.coalesce("s.size", F.lit(0))).alias("live_bytes"),
+                         (live * F.col("s.size").isNull().cast("bigint")).alias("unsized_objects"))
+    totals = ["live_objects", "live_bytes", "unsized_objects"]
+    before = Window.partitionBy(*OBJECT).orderBy("day")
+    moved = (daily.select("bucketname", "day", *[(F.col(c) - F.lag(c, 1, 0).over(before)).alias(c) for c in totals])
+             .groupBy("bucketname", "day").agg(*[F.sum(c).alias(c) for c in totals]))
+    spans = (moved.groupBy("bucketname").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+             .withColumn("end", F.max("last").over(Window.partitionBy(F.lit(0)))))
+    days = spans.select("bucketname", F.explode(F.sequence("first", "end")).alias("day"))
+    so_far = Window.partitionBy("bucketname").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(moved, ["bucketname", "day"], "left").select(
+        "bucketname", "day", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("bigint").alias(c) for c in totals])

@@ -3,7 +3,7 @@ changes a live resource."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.operators import access_audits as AA
@@ -52,14 +52,36 @@ def flatten_dns_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GA.flatten_dns_records(_t(spark, tables_dir, "inventory"))
 
 
+# Characters that would end or change a line of a zone file, and their escapes there.
+_ZONE_ESCAPES = (("\\", "\\092"), ("\n", "\\010"), ("\r", "\\013"))
+
+
+def _escaped(line: str) -> Column:
+    text = F.col(line)
+    for char, escape in _ZONE_ESCAPES:
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    return text
+
+
+def _unescaped(line: str) -> Column:
+    text = F.col(line)
+    for char, escape in reversed(_ZONE_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(char))
+    return text
+
+
 def export_dns_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the record lines as text files per zone and read them back."""
+    """Write the record lines as text files per zone and read them back.
+
+    A line break within a record is written as ``\\010`` or ``\\013``, the escapes of zone
+    files, and a backslash as ``\\092``, so every record is one line of its file.
+    """
     out = (out_dir or new_output_dir(spark, "zones")).rstrip("/")
     lines = GA.flatten_dns_records(_t(spark, tables_dir, "inventory"))
-    zoned = lines.select(F.col("zone").alias("zone_name"), F.col("line").alias("value"))
+    zoned = lines.select(F.col("zone").alias("zone_name"), _escaped("line").alias("value"))
     rebalance(zoned, "zone_name").write.partitionBy("zone_name").text(f"{out}/zones")
     back = spark.read.schema("value string, zone_name string").text(f"{out}/zones")
-    return back.select(F.col("zone_name").alias("zone"), F.col("value").alias("line"))
+    return back.select(F.col("zone_name").alias("zone"), _unescaped("value").alias("line"))
 
 
 def latest_snapshot_indices(spark: SparkSession, tables_dir: str, name: str | None = None,
@@ -148,8 +170,11 @@ def firewall_acl_drift(spark: SparkSession, tables_dir: str, target: str = "acl-
     return CA.firewall_acl_drift(_t(spark, tables_dir, "distributions"), target, ids, only_if_unset)
 
 
-def revocation_plan(spark: SparkSession, tables_dir: str, users=None, delete: bool = True) -> DataFrame:
-    """Revocation actions for ``users`` (names; None means every user in the grants)."""
+def revocation_plan(spark: SparkSession, tables_dir: str, users=None, delete: bool = False) -> DataFrame:
+    """Revocation actions for ``users`` (names; None means every user in the grants).
+
+    Deletions are planned only if ``delete`` asks for them.
+    """
     names = None
     if users is not None:
         names = spark.createDataFrame([(u,) for u in users], "username string")
@@ -168,3 +193,14 @@ def direct_assignments(spark: SparkSession, tables_dir: str,
                        permission_sets=("ps-Admin", "ps-PowerUser", "ps-Billing")) -> DataFrame:
     """Assignments in ``permission_sets`` made directly to users."""
     return AA.direct_assignments(_t(spark, tables_dir, "inventory"), permission_sets)
+
+
+def directory_user_import_ids(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
+    """Import ids of directory users for ``names`` (None: every name in the directory)."""
+    df = None if names is None else spark.createDataFrame([(n,) for n in names], "username string")
+    return AA.directory_user_import_ids(_t(spark, tables_dir, "inventory"), df)
+
+
+def origin_override_plan(spark: SparkSession, tables_dir: str, overrides: DataFrame) -> DataFrame:
+    """Old and new domain of every origin that ``overrides`` would move."""
+    return CA.origin_override_plan(_t(spark, tables_dir, "distributions"), overrides)

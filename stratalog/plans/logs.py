@@ -9,6 +9,7 @@ from stratalog.operators import logs as L
 from stratalog.operators import versions as V
 from stratalog.operators.recovery import last_event, recovery_point
 from stratalog.plans.recovery import DEFAULT_POINT
+from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
 from stratalog.streaming import eventlog as S
 from stratalog.sources.tables import read_table, rebalance
@@ -26,7 +27,8 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = (out_dir or new_output_dir(spark, "dedupe")).rstrip("/")
     rebalance(L.dedupe_event_log(_log(spark, tables_dir)), "bucketname").write.partitionBy("bucketname") \
         .parquet(f"{out}/log")
-    back = spark.read.parquet(f"{out}/log")
+    # The declared schema keeps bucket names text, even where all of them look like numbers.
+    back = spark.read.schema(OBJECT_EVENTS).parquet(f"{out}/log")
     return back.select("bucketname", "key", "version", "eventname", "eventtime", "sequencer",
                        "sourceipaddress", "ingested_at")
 
@@ -102,5 +104,9 @@ def seed_log_from_listing(spark: SparkSession, tables_dir: str, append_to: str |
     """
     seeds = V.seed_log_from_listing(read_table(spark, tables_dir, "object_versions"), _log(spark, tables_dir))
     target = append_to or new_output_dir(spark, "seed-events")
+    # The seeds are computed once; what is returned is read from a table of their own.
+    work = new_output_dir(spark, "seed-work")
+    seeds.write.parquet(work)
+    seeds = spark.read.schema(seeds.schema).parquet(work)
     seeds.write.mode("append").parquet(target)
     return seeds

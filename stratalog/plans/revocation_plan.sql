@@ -1,11 +1,7 @@
--- Revocation and deletion actions for every user's distinct grants.
+-- Revocation actions, without the deletions that must be asked for, for every user's distinct grants.
 WITH rules(step, kind, action) AS (VALUES
-    (1, 'access_key', 'deactivate'), (1, 'access_key', 'delete'), (2, 'login_profile', 'delete'),
-    (3, 'ssh_key', 'deactivate'), (3, 'ssh_key', 'delete'), (4, 'repo_credential', 'deactivate'),
-    (4, 'repo_credential', 'delete'), (5, 'mfa_device', 'deactivate'), (5, 'mfa_device', 'delete'),
-    (6, 'attached_policy', 'detach'), (6, 'inline_policy', 'delete'), (7, 'group', 'remove'),
-    (8, 'user', 'delete')),
+    (1, 'access_key', 'deactivate'), (2, 'login_profile', 'delete'), (3, 'ssh_key', 'deactivate'),
+    (4, 'repo_credential', 'deactivate'), (5, 'mfa_device', 'deactivate')),
 g AS (SELECT DISTINCT username, kind, grant_id FROM access_grants)
 SELECT g.username, CAST(r.step AS INTEGER) AS step, g.kind, g.grant_id, r.action
 FROM g JOIN rules r ON r.kind = g.kind
-WHERE NOT (g.kind = 'mfa_device' AND r.action = 'delete' AND NOT contains(g.grant_id, 'mfa/'))

@@ -64,26 +64,30 @@ def conflict_backfill(spark: SparkSession, tables_dir: str, source_ip: str | Non
 
 def repair_log_conflicts(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                          source_ip: str | None = None) -> DataFrame:
-    """The log with tied events of conflicting objects replaced by backfilled events.
-
-    Objects to repair are those whose state at ``at`` is ambiguous, plus the
-    objects of the exported repair key list. For each of them that the version
-    listing knows, every tie (a second whose highest-sequencer rows hold more
-    than one distinct version and event name, typically unsequenced redeliveries)
-    is removed, and one event built from the object's latest listed version is
-    added, so recovery no longer stops on it. Every other row passes through
+    """The log with unsequenced ties of conflicting objects replaced by backfilled events.
+
+    Objects to repair are those whose state at ``at`` is ambiguous, plus the objects of
+    the exported repair key list. Where rows without a sequencer tie in one second, they
+    give way to one event in the same second, built from the latest of their versions
+    that the listing still holds (see :func:`stratalog.operators.versions.settle_ties`).
+    So recovery still sees that the object was there. If the listing holds none of them,
+    the tie stands and recovery goes on reporting it. Every other row passes through
     unchanged; added events carry no sequencer and no arrival time.
     """
     log = read_table(spark, tables_dir, "object_events")
-    versions = _versions(spark, tables_dir)
+    work = new_output_dir(spark, "repair")
     conflicted = R.version_conflicts(log, at).select(*R.OBJECT)
-    targets = conflicted.unionByName(_requested(spark, tables_dir)).distinct()
-    targets = targets.join(V.decode_keys(versions).select(*R.OBJECT).distinct(), R.OBJECT, "left_semi")
-    ties = R.tied_events(log.join(targets, R.OBJECT, "left_semi"))
-    marked = log.withColumn("_v", F.coalesce("version", F.lit("null")))
-    kept = (marked.join(ties.withColumnRenamed("version", "_v"), R.OBJECT + ["eventtime", "_v", "eventname"],
-                        "left_anti").drop("_v"))
-    seeds = V.backfill_events(ties.select(*R.OBJECT).distinct(), versions, source_ip)
+    conflicted.unionByName(_requested(spark, tables_dir)).distinct().write.parquet(f"{work}/objects")
+    targets = spark.read.parquet(f"{work}/objects")
+    R.unsequenced_ties(log.join(targets, R.OBJECT, "left_semi")).write.parquet(f"{work}/ties")
+    ties = spark.read.parquet(f"{work}/ties")
+    V.settle_ties(ties, _versions(spark, tables_dir), source_ip).write.parquet(f"{work}/events")
+    seeds = spark.read.parquet(f"{work}/events")
+
+    second = R.OBJECT + ["eventtime"]
+    settled = ties.join(seeds, second, "left_semi").withColumnRenamed("version", "_v")
+    kept = (log.withColumn("_v", F.coalesce("version", F.lit("null")))
+            .join(settled, second + ["_v", "eventname"], "left_anti").drop("_v"))
     added = seeds.select(*[F.col(f.name) if f.name in seeds.columns else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in OBJECT_EVENTS.fields])
     return kept.select(*OBJECT_EVENTS.fieldNames()).unionByName(added)
@@ -141,3 +145,8 @@ def noncurrent_version_storage(spark: SparkSession, tables_dir: str) -> DataFram
 def expired_delete_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose listing holds only delete markers."""
     return V.expired_delete_markers(_versions(spark, tables_dir))
+
+
+def object_size_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live objects and bytes per bucket and day, from the listing and the change log."""
+    return V.object_size_history(_versions(spark, tables_dir), read_table(spark, tables_dir, "object_events"))

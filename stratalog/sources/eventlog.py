@@ -40,14 +40,14 @@ def read_event_log(spark: SparkSession, path: str, with_source_ip: bool = False)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", _CORRUPT)
            .json(path)
-           .withColumn("eventtime", parse_utc_seconds("eventTime")))
+           .withColumn("_time", parse_utc_seconds("eventTime")))
     cols = [F.col("bucketName").alias("bucketname"), F.col("key"),
             version_text("version").alias("version"), F.col("eventName").alias("eventname"),
-            F.col("eventtime"), F.col("sequencer")]
+            F.col("_time").alias("eventtime"), F.col("sequencer")]
     if with_source_ip:
         cols.append(F.col("sourceIPAddress").alias("sourceipaddress"))
-    events = raw.filter(F.col("eventtime").isNotNull() & F.col(_CORRUPT).isNull()).select(*cols)
-    quarantine = raw.filter(F.col("eventtime").isNull() | F.col(_CORRUPT).isNotNull()).select(
+    events = raw.filter(F.col("_time").isNotNull() & F.col(_CORRUPT).isNull()).select(*cols)
+    quarantine = raw.filter(F.col("_time").isNull() | F.col(_CORRUPT).isNotNull()).select(
         F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*[F.col(f.name) for f in EVENT_JSON.fields])))
         .alias("line"))
     return EventLogRead(events, quarantine)

@@ -139,24 +139,40 @@ def test_strict_mode_fails_before_writing(spark, tmp_path):
     assert sorted(os.listdir(out)) == ["conflicts", "manifests"]
 
 
-def test_repair_replaces_ties_so_recovery_proceeds(spark, tmp_path):
+# Made-up ties: (log of one object, listed versions with their hour, plan for T after the repair)
+TIES = {
+    "pick latest listed": ([(C, "w2", 9, None), (C, "w3", 9, None), (C, "w4", 11, None)],
+                           [("w3", 9), ("w4", 11)], ("restore", "w3")),
+    "older version": ([(C, "v1", 7, None), (C, "v2", 9, None), (C, "v3", 9, None), (C, "v4", 11, None)],
+                      [("v1", 7), ("v2", 9), ("v3", 9), ("v4", 11)], ("restore", "v3")),
+    "none listed": ([(C, "x1", 9, None), (C, "x2", 9, None), (C, "x3", 11, None)], [("x3", 11)], ("conflict", None)),
+}
+
+
+def test_repair_keeps_an_event_in_every_tied_second(spark, tmp_path):
     from conftest import rows_of
     from stratalog.plans import versions as jobs
     from stratalog.schemas import OBJECT_VERSIONS, REPAIR_KEYS
     tables = tmp_path / "tables"
-    log = _log(spark)
+    log = _log(spark, GOLDEN + [(key, events, None, None) for key, (events, _, _) in TIES.items()])
     log.write.parquet(str(tables / "object_events.parquet"))
     listed = [("b", "tie_unsequenced", "v19", True, False, DAY.replace(hour=11, microsecond=5), 1, "S"),
-              ("b", "tie_unsequenced", "v18", False, False, DAY.replace(hour=9), 1, "S")]
+              ("b", "tie_unsequenced", "v18", False, False, DAY.replace(hour=9), 1, "S"),
+              # a sequenced tie in the repair list is no conflict and stays
+              ("b", "tie_sequenced", "v12", False, False, DAY.replace(hour=9), 1, "S")]
+    listed += [("b", key.replace(" ", "%20"), version, None, False, DAY.replace(hour=hour), 1, "S")
+               for key, (_, versions, _) in TIES.items() for version, hour in versions]
     spark.createDataFrame(listed, OBJECT_VERSIONS).write.parquet(str(tables / "object_versions.parquet"))
-    spark.createDataFrame([], REPAIR_KEYS).write.parquet(str(tables / "repair_keys.parquet"))
+    spark.createDataFrame([("b", "tie_sequenced")], REPAIR_KEYS).write.parquet(str(tables / "repair_keys.parquet"))
     repaired = jobs.repair_log_conflicts(spark, str(tables), at=T, source_ip="203.0.113.9")
-    assert R.version_conflicts(repaired, T).count() == 0
-    others = repaired.filter(F.col("key") != "tie_unsequenced")
-    assert rows_of(others.collect()) == rows_of(log.filter(F.col("key") != "tie_unsequenced").collect())
+    plan = {r.key: (r.action, r.version) for r in R.recovery_plan(repaired, T).collect()}
+    assert plan["tie_unsequenced"] == ("restore", "v18")
+    assert {key: plan[key] for key in TIES} == {key: expected for key, (_, _, expected) in TIES.items()}
+    touched = F.col("key").isin("tie_unsequenced", *TIES)
+    assert rows_of(repaired.filter(~touched).collect()) == rows_of(log.filter(~touched).collect())
     fixed = sorted((r.version, r.eventtime.hour, r.sourceipaddress)
                    for r in repaired.filter(F.col("key") == "tie_unsequenced").collect())
-    assert fixed == [("v19", 11, "10.0.0.1"), ("v19", 11, "203.0.113.9")]
+    assert fixed == [("v18", 9, "203.0.113.9"), ("v19", 11, "10.0.0.1")]
 
 
 @pytest.mark.parametrize("hot_rows", [1, 3])
