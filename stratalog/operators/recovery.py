@@ -5,10 +5,10 @@ an inclusive upper bound on ``eventtime``. The log is large and skewed (one obje
 may hold a sizeable share of all rows), so per-object work is written as:
 
 * aggregates with map-side combine (``groupBy(object).agg(max(...))``), which
-  collapse a hot object inside each task before anything is shuffled; and
-* joins keyed on ``(bucketname, key, eventtime)`` to fetch the rows at an
-  object's latest second, which spread a hot object over its distinct seconds
-  instead of sending all of its rows to one task.
+  collapse a hot object inside each task before anything is shuffled and settle all
+  objects but those with ties; and
+* joins keyed on ``(bucketname, key, eventtime)`` to fetch the rows of tied seconds,
+  which spread a hot object over its distinct seconds.
 
 No operator uses a window over a whole object's history.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,62 +73,27 @@ def scope_buckets(df: DataFrame, include=(), exclude=(), prefixes=()) -> DataFra
     return out
 
 
-# An object with at least this many log rows is "hot": its rows are matched by a
-# broadcast join in place of the shuffle, so no single task receives them. The
-# hot set has at most (log rows / HOT_OBJECT_ROWS) entries, which bounds the
-# broadcast: about 10^5 keys for 10^12 rows.
-HOT_OBJECT_ROWS = 10_000_000
-
-
-def _fetch_rows(ev: DataFrame, wanted: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-    """Join ``ev`` to ``wanted`` on object and second, splitting hot objects off.
-
-    Rows of objects in ``hot`` meet their (few) wanted seconds in a broadcast join
-    that never shuffles them; all other rows take the ordinary shuffle join, from
-    which hot objects are removed first by a broadcast anti-join.
-    """
-    keys = OBJECT + ["eventtime"]
-    hot_keys = F.broadcast(hot.select(*OBJECT))
-    hot_wanted = wanted.join(hot_keys, OBJECT, "left_semi")
-    cold = ev.join(hot_keys, OBJECT, "left_anti").join(wanted.join(hot_keys, OBJECT, "left_anti"), keys, how)
-    warm = ev.join(F.broadcast(hot_wanted), keys, how)
-    return cold.unionByName(warm)
-
-
-def latest_times(log: DataFrame, at=None) -> DataFrame:
-    """Per object: its greatest eventtime (not after ``at`` if given) and its
-    number of rows (``rows``), as one partial aggregate."""
-    scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
-    return scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"), F.count(F.lit(1)).alias("rows"))
-
-
-def _rows_at_latest_second(log: DataFrame, at=None, latest: DataFrame | None = None,
-                           hot_rows: int | None = None) -> DataFrame:
+def _rows_at_latest_second(log: DataFrame, at=None) -> DataFrame:
     """Every row at its object's greatest eventtime (not after ``at`` if given).
 
-    ``latest`` may be given precomputed (:func:`latest_times`, typically read
-    back from a written table); with ``hot_rows`` objects holding that many rows
-    are matched by broadcast instead of being shuffled (:func:`_fetch_rows`).
+    Copies of a row are counted before the join and repeated after it. So a second that
+    holds very many copies is one row in the join, whatever share of the log it is.
     """
     scoped = log if at is None else log.filter(F.col("eventtime") <= _at(at))
-    if latest is None:
-        latest = scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"))
-    if hot_rows is None:
-        rows = scoped.join(latest.select(*OBJECT, "eventtime"), OBJECT + ["eventtime"], "left_semi")
-    else:
-        hot = latest.filter(F.col("rows") >= hot_rows)
-        rows = _fetch_rows(scoped, latest.select(*OBJECT, "eventtime"), hot, "left_semi")
-    return rows.select(*scoped.columns)
+    counted = scoped.groupBy(*scoped.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    latest = scoped.groupBy(*OBJECT).agg(F.max("eventtime").alias("eventtime"))
+    return (counted.join(latest, OBJECT + ["eventtime"], "left_semi")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*scoped.columns))
 
 
-def state_as_of(log: DataFrame, at, latest: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
+def state_as_of(log: DataFrame, at) -> DataFrame:
     """Per object, every event at its latest eventtime <= T; ties and repeats kept."""
-    return _rows_at_latest_second(log.select(*LOG_COLUMNS), at, latest, hot_rows)
+    return _rows_at_latest_second(log.select(*LOG_COLUMNS), at)
 
 
-def current_state(log: DataFrame, latest: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
+def current_state(log: DataFrame) -> DataFrame:
     """Per object, every event at its latest eventtime in the whole log."""
-    return _rows_at_latest_second(log.select(*LOG_COLUMNS), None, latest, hot_rows)
+    return _rows_at_latest_second(log.select(*LOG_COLUMNS))
 
 
 def _event_order() -> Column:
@@ -207,16 +173,52 @@ def delete_candidates_by_history(log: DataFrame, at) -> DataFrame:
     return flags.filter(keep).select(*OBJECT)
 
 
-def restore_candidates(log: DataFrame, at) -> DataFrame:
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _states(ev: DataFrame, at, changed_only: bool = False, by_sequencer: bool = True,
+            keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
+    """Each object's rows at its latest second <= T (``side = 'at'``) and at its latest second
+    overall (``side = 'now'``), without copies; ``by_sequencer`` reduces them to the highest.
+
+    One partial aggregate finds an object's last row, and whether another one ties with it:
+    of tied rows, one has the greatest hash and one the least. Nearly all objects are settled
+    by that. Only for tied ones are the rows fetched from the log. With ``changed_only``,
+    objects with no event after T are dropped. A job may pass ``keep`` to write the two
+    intermediate tables; the join then knows that the tied objects are few.
+    """
+    version = version_text("version")
+    mark = F.xxhash64(version, "eventname", *([] if by_sequencer else ["sequencer"]))
+    order = [F.col("eventtime").alias("t"), *([sequencer_order("sequencer").alias("q")] if by_sequencer else [])]
+    row = [version.alias("version"), F.col("eventname").alias("eventname"), F.col("sequencer").alias("sequencer")]
+    first = F.struct(*order, mark.alias("h"), *row)
+    last = F.struct(*order, F.bitwise_not(mark).alias("h"), *row)
+    before = F.col("eventtime") <= _at(at)
+    tops = keep(ev.groupBy(*OBJECT).agg(
+        F.max(F.when(before, first)).alias("at_a"), F.max(F.when(before, last)).alias("at_b"),
+        F.max(first).alias("now_a"), F.max(last).alias("now_b")))
+    if changed_only:
+        tops = tops.filter(F.col("now_a.t") > _at(at))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_a").alias("a"), F.col(f"{side}_b.h").alias("b"))
+                      for side in ("at", "now")])
+    tops = tops.select(*OBJECT, F.explode(sides).alias("s")).filter("s.a is not null").select(*OBJECT, "s.*")
+    tied = F.col("a.h") != F.bitwise_not(F.col("b"))
+    columns = [*OBJECT, "side", "version", "eventname", "sequencer", "eventtime"]
+    settled = tops.filter(~tied).select(*OBJECT, "side", "a.version", "a.eventname", "a.sequencer", F.col("a.t").alias("eventtime"))
+    seconds = keep(tops.filter(tied).select(*OBJECT, "side", F.col("a.t").alias("eventtime")))
+    rows = ev.join(seconds, OBJECT + ["eventtime"]).withColumn("version", version)
+    rows = _highest_sequencer(rows, OBJECT + ["side"]) if by_sequencer else rows.select(*columns).distinct()
+    return settled.select(*columns).unionByName(rows.select(*columns))
+
+
+def restore_candidates(log: DataFrame, at, keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Versions live at T that are not among the object's current versions.
 
     The test is per object and version, so no other object's versions (and no
-    null) can hide a row; a null version is the text ``null`` on both sides. Both
-    states come from one aggregate and one join over the log; the rows found are
-    then grouped by object, version and sequencer with a map-side partial
-    aggregate, which collapses copies of an event before they are shuffled.
+    null) can hide a row; a null version is the text ``null`` on both sides.
     """
-    rows = _rows_at_both_seconds(log.select(*LOG_COLUMNS), at).withColumn("version", version_text("version"))
+    rows = _states(log.select(*LOG_COLUMNS), at, by_sequencer=False, keep=keep)
     is_at_live = (F.col("side") == "at") & (F.col("key") != "") & (F.col("eventname") != DELETED)
     flags = (rows.groupBy(*OBJECT, "version", "sequencer")
              .agg(F.max(is_at_live).alias("live_at"), F.max(F.col("side") == "now").alias("now_here")))
@@ -244,10 +246,11 @@ def _highest_sequencer(rows: DataFrame, group_keys: list[str]) -> DataFrame:
     return collapsed.withColumn("_top", top).filter(F.col("_seq") == F.col("_top")).drop("_top", "_seq")
 
 
-def resolve_by_sequencer(log: DataFrame, at) -> DataFrame:
+def resolve_by_sequencer(log: DataFrame, at, keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """State at T reduced to the rows at the highest sequencer, redeliveries collapsed."""
-    best = _highest_sequencer(state_as_of(log, at), OBJECT)
-    return best.select("bucketname", "key", "version", "eventname", "sequencer")
+    upto = log.select(*LOG_COLUMNS).filter(F.col("eventtime") <= _at(at))
+    return (_states(upto, at, keep=keep).filter(F.col("side") == "at")
+            .select("bucketname", "key", "version", "eventname", "sequencer"))
 
 
 def unsequenced_ties(log: DataFrame) -> DataFrame:
@@ -262,45 +265,10 @@ def unsequenced_ties(log: DataFrame) -> DataFrame:
             .select(*OBJECT, "eventtime", "version", "eventname"))
 
 
-def version_conflicts(log: DataFrame, at) -> DataFrame:
+def version_conflicts(log: DataFrame, at, keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Objects whose resolved state at T still holds more than one event."""
-    best = _highest_sequencer(state_as_of(log, at), OBJECT)
     n = F.count(F.lit(1)).over(Window.partitionBy(*OBJECT))
-    return (best.withColumn("_n", n).filter(F.col("_n") > 1)
-            .select("bucketname", "key", "version", "eventname", "sequencer"))
-
-
-def object_times(ev: DataFrame, at) -> DataFrame:
-    """Per object: latest eventtime at or before T (``t_at``), latest overall
-    (``t_now``) and the number of log rows (``rows``). One partial aggregate."""
-    t = _at(at)
-    return (ev.groupBy(*OBJECT)
-            .agg(F.max(F.when(F.col("eventtime") <= t, F.col("eventtime"))).alias("t_at"),
-                 F.max("eventtime").alias("t_now"), F.count(F.lit(1)).alias("rows")))
-
-
-def _rows_at_both_seconds(ev: DataFrame, at, changed_only: bool = False, times: DataFrame | None = None,
-                          hot_rows: int | None = None) -> DataFrame:
-    """Rows at each object's latest second <= T (``side = 'at'``) and latest second
-    overall (``side = 'now'``), from one per-object aggregate and one join keyed on
-    ``(bucketname, key, eventtime)``. With ``changed_only`` objects with no event
-    after T are dropped before the join.
-
-    ``times`` may be given precomputed (:func:`object_times`, typically read back
-    from a written table); with ``hot_rows`` objects holding that many rows are
-    split off and matched by broadcast (:func:`_fetch_rows`).
-    """
-    t = _at(at)
-    times = times if times is not None else object_times(ev, at)
-    kept = times.filter(F.col("t_now") > t) if changed_only else times
-    sides = F.array(F.struct(F.col("t_at").alias("eventtime"), F.lit("at").alias("side")),
-                    F.struct(F.col("t_now").alias("eventtime"), F.lit("now").alias("side")))
-    wanted = (kept.select(*OBJECT, F.explode(sides).alias("w"))
-              .select(*OBJECT, "w.eventtime", "w.side")
-              .filter(F.col("eventtime").isNotNull()))
-    if hot_rows is None:
-        return ev.join(wanted, OBJECT + ["eventtime"], "inner")
-    return _fetch_rows(ev, wanted, times.filter(F.col("rows") >= hot_rows), "inner")
+    return resolve_by_sequencer(log, at, keep).withColumn("_n", n).filter(F.col("_n") > 1).drop("_n")
 
 
 def _recovery_rows(log: DataFrame, include=(), exclude=(), prefixes=()) -> DataFrame:
@@ -309,25 +277,16 @@ def _recovery_rows(log: DataFrame, include=(), exclude=(), prefixes=()) -> DataF
             .select(*LOG_COLUMNS))
 
 
-def recovery_times(log: DataFrame, at, include=(), exclude=(), prefixes=()) -> DataFrame:
-    """:func:`object_times` over the rows recovery considers (scoped, non-empty keys)."""
-    return object_times(_recovery_rows(log, include, exclude, prefixes), at)
-
-
-def recovery_states(log: DataFrame, at, include=(), exclude=(), times: DataFrame | None = None,
-                    hot_rows: int | None = None, prefixes=()) -> DataFrame:
+def recovery_states(log: DataFrame, at, include=(), exclude=(), prefixes=(),
+                    keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """The two states recovery compares, for objects changed after T.
 
     Returns one row per distinct ``(version, eventname)`` at the highest sequencer
     of the object's latest second at or before T (``side = 'at'``) and of its
     latest second overall (``side = 'now'``). Objects with an empty key or no
-    event after T are dropped before any join; the per-object times are
-    aggregated once and feed both sides. ``times`` (from :func:`recovery_times`)
-    and ``hot_rows`` let a job reuse a written times table and split hot objects.
+    event after T are dropped.
     """
-    ev = _recovery_rows(log, include, exclude, prefixes)
-    rows = _rows_at_both_seconds(ev, at, changed_only=True, times=times, hot_rows=hot_rows)
-    return _highest_sequencer(rows, OBJECT + ["side"])
+    return _states(_recovery_rows(log, include, exclude, prefixes), at, changed_only=True, keep=keep)
 
 
 def plan_from_states(states: DataFrame, skip_deletes: bool = False) -> DataFrame:
@@ -368,7 +327,7 @@ def conflicts_from_states(states: DataFrame) -> DataFrame:
 
 
 def recovery_plan(log: DataFrame, at, include=(), exclude=(), skip_deletes: bool = False,
-                  prefixes=()) -> DataFrame:
+                  prefixes=(), keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Per object, the action that returns the buckets to T.
 
     Let A be the object's events at its latest second <= T and C those at its
@@ -383,7 +342,7 @@ def recovery_plan(log: DataFrame, at, include=(), exclude=(), skip_deletes: bool
     Any event name other than create and delete counts as live for restore but
     never triggers a delete. Returns ``bucketname, key, action, version``.
     """
-    return plan_from_states(recovery_states(log, at, include, exclude, prefixes=prefixes), skip_deletes)
+    return plan_from_states(recovery_states(log, at, include, exclude, prefixes, keep), skip_deletes)
 
 
 def recovery_action_summary(plan: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
 from stratalog.streaming import eventlog as S
-from stratalog.sources.tables import read_table, rebalance
+from stratalog.sources.tables import read_table, rebalance, work_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +105,6 @@ def seed_log_from_listing(spark: SparkSession, tables_dir: str, append_to: str |
     seeds = V.seed_log_from_listing(read_table(spark, tables_dir, "object_versions"), _log(spark, tables_dir))
     target = append_to or new_output_dir(spark, "seed-events")
     # The seeds are computed once; what is returned is read from a table of their own.
-    work = new_output_dir(spark, "seed-work")
-    seeds.write.parquet(work)
-    seeds = spark.read.schema(seeds.schema).parquet(work)
+    seeds = work_table(seeds, "seed-work")
     seeds.write.mode("append").parquet(target)
     return seeds

@@ -9,7 +9,7 @@ from stratalog.operators import recovery as R
 from stratalog.operators import versions as V
 from stratalog.session import new_output_dir
 from stratalog.sources import manifests as M
-from stratalog.sources.tables import read_table
+from stratalog.sources.tables import read_table, work_table
 
 # Recovery point used when a job is run without one.
 DEFAULT_POINT = "2026-03-20T00:00:00Z"
@@ -28,24 +28,19 @@ def scope_buckets(spark: SparkSession, tables_dir: str, include=(), exclude=())
     return R.scope_buckets(_log(spark, tables_dir), include, exclude)
 
 
-def _latest(spark: SparkSession, log: DataFrame, at) -> DataFrame:
-    """Per-object latest times and row counts, written to the shared folder so the
-    hot-object split and the join read one small table instead of re-aggregating."""
-    work = new_output_dir(spark, "latest-times")
-    R.latest_times(log, at).write.parquet(work)
-    return spark.read.parquet(work)
+def _kept(df: DataFrame) -> DataFrame:
+    """An intermediate table of the recovery operators, written to the shared folder."""
+    return work_table(df, "recovery-work")
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Per object, every event at its latest eventtime not after ``at``."""
-    log = _log(spark, tables_dir)
-    return R.state_as_of(log, at, latest=_latest(spark, log, at), hot_rows=R.HOT_OBJECT_ROWS)
+    return R.state_as_of(_log(spark, tables_dir), at)
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per object, every event at its latest eventtime."""
-    log = _log(spark, tables_dir)
-    return R.current_state(log, latest=_latest(spark, log, None), hot_rows=R.HOT_OBJECT_ROWS)
+    return R.current_state(_log(spark, tables_dir))
 
 
 def last_event(spark: SparkSession, tables_dir: str, at: str | None = DEFAULT_POINT) -> DataFrame:
@@ -55,17 +50,17 @@ def last_event(spark: SparkSession, tables_dir: str, at: str | None = DEFAULT_PO
 
 def restore_candidates(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Versions live at ``at`` that are no longer current, before sequencer resolution."""
-    return R.restore_candidates(_log(spark, tables_dir), at)
+    return R.restore_candidates(_log(spark, tables_dir), at, _kept)
 
 
 def resolve_by_sequencer(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """State at ``at`` reduced to the highest sequencer, redeliveries collapsed."""
-    return R.resolve_by_sequencer(_log(spark, tables_dir), at)
+    return R.resolve_by_sequencer(_log(spark, tables_dir), at, _kept)
 
 
 def version_conflicts(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Objects whose state at ``at`` stays ambiguous after sequencer resolution."""
-    return R.version_conflicts(_log(spark, tables_dir), at)
+    return R.version_conflicts(_log(spark, tables_dir), at, _kept)
 
 
 def delete_candidates(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
@@ -89,12 +84,11 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
                            prefixes=()) -> DataFrame:
     """Decide per object what to restore or delete to return the buckets to ``at``.
 
-    Steps: validate ``at``; restrict buckets at the scan; write the per-object
-    times, then both states, then the plan as work tables in the shared folder
-    (cutting the lineage, so a lost executor recomputes from those tables rather
-    than from the log; objects with very many rows are found in the times table
-    and matched by broadcast instead of shuffled); in ``error`` mode fail before anything is written to ``out_dir`` if
-    an object is ambiguous; then write per-bucket restore and delete manifests and
+    Steps: validate ``at``; restrict buckets at the scan; write each object's last rows,
+    then both states, then the plan as work tables in the shared folder (so a lost
+    executor recomputes from those tables rather than from the log); in ``error`` mode
+    fail before anything is written to ``out_dir`` if an object is ambiguous; then write
+    per-bucket restore and delete manifests and
     a conflict report with header. Returns the plan ``bucketname, key, action,
     version`` read from its work table.
     """
@@ -102,18 +96,9 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     if on_conflict not in ("report", "error"):
         raise ValueError("on_conflict is 'report' or 'error'")
     out = (out_dir or new_output_dir(spark, "recovery")).rstrip("/")
-    work = new_output_dir(spark, "recovery-work")
     log = _log(spark, tables_dir)
-    R.recovery_times(log, at, include, exclude, prefixes).write.parquet(f"{work}/times")
-    times = spark.read.parquet(f"{work}/times")
-    states = R.recovery_states(log, at, include, exclude, times=times, hot_rows=R.HOT_OBJECT_ROWS,
-                               prefixes=prefixes)
-    states.write.parquet(f"{work}/states")
-    states = spark.read.parquet(f"{work}/states")
-
-    plan = R.plan_from_states(states, skip_deletes)
-    plan.write.parquet(f"{work}/plan")
-    plan = spark.read.parquet(f"{work}/plan")
+    states = _kept(R.recovery_states(log, at, include, exclude, prefixes, _kept))
+    plan = _kept(R.plan_from_states(states, skip_deletes))
     if on_conflict == "error" and not plan.filter(F.col("action") == "conflict").isEmpty():
         raise RecoveryConflictError(f"objects with ambiguous state at {at}; see on_conflict='report'")
 
@@ -137,14 +122,14 @@ def write_conflict_report(spark: SparkSession, tables_dir: str, at: str = DEFAUL
                               out_dir: str | None = None) -> DataFrame:
     """Write the conflicts at ``at`` as CSV with header and return them read back."""
     out = (out_dir or new_output_dir(spark, "conflicts")).rstrip("/")
-    conflicts = R.version_conflicts(_log(spark, tables_dir), at)
+    conflicts = R.version_conflicts(_log(spark, tables_dir), at, _kept)
     M.write_conflict_report(conflicts, f"{out}/conflicts")
     return M.read_conflict_report(spark, f"{out}/conflicts")
 
 
 def recovery_action_summary(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
     """Planned restores, deletes and conflicts per bucket at ``at`` (report mode, deletes kept)."""
-    return R.recovery_action_summary(R.recovery_plan(_log(spark, tables_dir), at))
+    return R.recovery_action_summary(R.recovery_plan(_log(spark, tables_dir), at, keep=_kept))
 
 
 def unrestorable_versions(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT) -> DataFrame:
@@ -154,6 +139,6 @@ def unrestorable_versions(spark: SparkSession, tables_dir: str, at: str = DEFAUL
     deleted, or never listed), the copy would fail, so these objects need another
     source before the manifests run. Listing keys are decoded before matching.
     """
-    restores = R.recovery_plan(_log(spark, tables_dir), at).filter(F.col("action") == "restore")
+    restores = R.recovery_plan(_log(spark, tables_dir), at, keep=_kept).filter(F.col("action") == "restore")
     listed = V.decode_keys(read_table(spark, tables_dir, "object_versions")).select(*R.OBJECT, "version").distinct()
     return restores.join(listed, R.OBJECT + ["version"], "left_anti").select("bucketname", "key", "version")

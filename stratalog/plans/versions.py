@@ -12,7 +12,7 @@ from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
 from stratalog.sources import eventlog as E
 from stratalog.sources import manifests as M
-from stratalog.sources.tables import read_table, rebalance
+from stratalog.sources.tables import read_table, rebalance, work_table
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,14 +75,11 @@ def repair_log_conflicts(spark: SparkSession, tables_dir: str, at: str = DEFAULT
     unchanged; added events carry no sequencer and no arrival time.
     """
     log = read_table(spark, tables_dir, "object_events")
-    work = new_output_dir(spark, "repair")
-    conflicted = R.version_conflicts(log, at).select(*R.OBJECT)
-    conflicted.unionByName(_requested(spark, tables_dir)).distinct().write.parquet(f"{work}/objects")
-    targets = spark.read.parquet(f"{work}/objects")
-    R.unsequenced_ties(log.join(targets, R.OBJECT, "left_semi")).write.parquet(f"{work}/ties")
-    ties = spark.read.parquet(f"{work}/ties")
-    V.settle_ties(ties, _versions(spark, tables_dir), source_ip).write.parquet(f"{work}/events")
-    seeds = spark.read.parquet(f"{work}/events")
+    keep = lambda df: work_table(df, "repair")
+    conflicted = R.version_conflicts(log, at, keep).select(*R.OBJECT)
+    targets = keep(conflicted.unionByName(_requested(spark, tables_dir)).distinct())
+    ties = keep(R.unsequenced_ties(log.join(targets, R.OBJECT, "left_semi")))
+    seeds = keep(V.settle_ties(ties, _versions(spark, tables_dir), source_ip))
 
     second = R.OBJECT + ["eventtime"]
     settled = ties.join(seeds, second, "left_semi").withColumnRenamed("version", "_v")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratalog.schemas import TABLES
+from stratalog.session import new_output_dir
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -31,6 +32,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    What follows starts from the written table: a lost executor costs the reading of a
+    few files, not the work before them, and a join knows the table's real size.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by the output partition columns before a partitioned write.
 

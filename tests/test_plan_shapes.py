@@ -10,7 +10,7 @@ import pytest
 
 from stratalog.operators import recovery as R
 from stratalog.plans import audits, items, logs, recovery, versions
-from stratalog.sources.tables import read_table
+from stratalog.sources.tables import read_table, work_table
 
 LAZY_JOBS = {
     "state_as_of": recovery.state_as_of, "current_state": recovery.current_state,
@@ -47,8 +47,7 @@ def test_plan_is_native_and_never_pairs_blindly(spark, data_root, name):
     plan = _plan(LAZY_JOBS[name](spark, f"{data_root}/sf0.001"))
     assert not any(op in plan for op in PYTHON_OPERATORS)
     assert "CartesianProduct" not in plan
-    if name != "match_backup_keys":
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
     # every window is partitioned, except the final numbering of a top-k result
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
         assert spec.strip() or name == "hot_objects_top_k", spec
@@ -63,5 +62,12 @@ def test_recovery_scan_is_pruned_and_bucket_filter_pushed(spark, data_root):
     assert re.search(r"PushedFilters: \[.*In\(bucketname", plan)
     assert "Not(EqualTo(bucketname,b))" in plan
     assert "StringStartsWith(key,users/)" in plan
-    # the per-object times are aggregated once and feed both recovery states
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2
+    # with its work tables written, recovery reads the log once for the last rows and once for ties
+    plans = []
+
+    def keep(df):
+        plans.append(_plan(df))
+        return work_table(df, "plan-shape")
+
+    plans.append(_plan(R.recovery_plan(log, "2026-03-20T00:00:00Z", keep=keep)))
+    assert sum(len(re.findall(r"^Location: .*object_events", plan, re.M)) for plan in plans) == 2

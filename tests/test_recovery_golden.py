@@ -175,22 +175,13 @@ def test_repair_keeps_an_event_in_every_tied_second(spark, tmp_path):
     assert fixed == [("v18", 9, "203.0.113.9"), ("v19", 11, "10.0.0.1")]
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3])
-def test_hot_object_path_gives_same_results(spark, data_root, hot_rows):
-    from conftest import rows_of
-    from stratalog.sources.tables import read_table
-    # the golden log plus a hot object whose latest second holds many copies
+def test_copies_of_one_event_change_no_plan_and_are_all_kept(spark):
+    # a third of this made-up log is one redelivered event
     copies = [("b", "copied", "vc", C, DAY.replace(hour=11), "0A", None, DAY)] * 50
     log = _log(spark).unionByName(spark.createDataFrame(copies, OBJECT_EVENTS))
-    real = read_table(spark, f"{data_root}/sf0.01", "object_events")
-    for lg, point in [(log, T), (real, "2026-03-20T00:00:00Z")]:
-        times = R.recovery_times(lg, point)
-        split = R.plan_from_states(R.recovery_states(lg, point, times=times, hot_rows=hot_rows))
-        assert rows_of(split.collect()) == rows_of(R.recovery_plan(lg, point).collect())
-        for bound in (point, None):
-            latest = R.latest_times(lg, bound)
-            split_rows = R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound, latest, hot_rows)
-            assert rows_of(split_rows.collect()) == rows_of(R._rows_at_latest_second(lg.select(*LOG_COLUMNS), bound).collect())
+    plan = {r.key: (r.action, r.version) for r in R.recovery_plan(log, T).collect()}
+    assert plan == {k: (a, v) for k, _, a, v in GOLDEN if a is not None} | {"copied": ("delete", None)}
+    assert R.current_state(log).filter("key = 'copied'").count() == 50
 
 
 def test_prefix_scope_limits_the_plan(spark):
