@@ -167,10 +167,13 @@ def match_backup_keys(versions: DataFrame, dbs: DataFrame) -> DataFrame:
                   starts, lambda i: F.substring(F.col("key"), i, F.lit(size))))).alias("_piece")))
     found = (pieces.join(named.withColumn("_piece", F.substring("db_name", 1, size)), "_piece")
              .filter(F.col("key").contains(F.col("db_name"))))
-    unnamed = keys.withColumn("db_name", F.lit("")).join(control, "db_name")
     columns = ["bucketname", "key", "db_name", "db_host", "_host_token"]
-    return (found.select(*columns).unionByName(unnamed.select(*columns))
-            .filter(F.col("key").contains(F.col("_host_token"))).drop("_host_token").distinct())
+    found = found.select(*columns)
+    unnamed = control.filter(F.col("db_name") == "").first()  # repeated names were reduced to one row
+    if unnamed is not None:
+        host, token = (F.lit(unnamed[c]).cast("string").alias(c) for c in ("db_host", "_host_token"))
+        found = found.unionByName(keys.select(*OBJECT, F.lit("").alias("db_name"), host, token))
+    return found.filter(F.col("key").contains(F.col("_host_token"))).drop("_host_token").distinct()
 
 
 def noncurrent_version_storage(versions: DataFrame) -> DataFrame:
