@@ -18,6 +18,9 @@ PROFILE_SIZE = 300
 #: Labelled documents of one language that a profile is learned from, about.
 ROWS_PER_LANGUAGE = 5000
 
+#: Bytes of text ranked at once: the arrays of their n-grams stay in the processor's cache.
+RANKED_BYTES = 128 << 10
+
 UNKNOWN = "und"
 
 _ROW_BITS, _GRAM_BITS = np.uint64(21), np.uint64(43)
@@ -103,7 +106,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", RANKED_BYTES):
                 names = block.column("lang").dictionary_encode()
                 row_lang = names.indices.to_numpy(zero_copy_only=False).astype(np.uint64)
                 grams = letter_grams(block.column("text"))
@@ -159,7 +162,7 @@ def identify_languages(documents: DataFrame, profiles: dict[str, list[int]],
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", RANKED_BYTES):
                 best, score = predict(block.column(block.schema.get_field_index("text")))
                 yield pa.RecordBatch.from_arrays([*block.columns, pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=[*block.schema.names, "lang_pred", "lang_score"])
