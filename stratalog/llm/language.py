@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.llm.words import blocks, mix, text_bytes
@@ -119,11 +119,12 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
                     names=["lang", "gram", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    profiles = {}
-    for lang in sorted(rows):
-        best = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(size).collect()
-        profiles[lang] = [r["gram"] for r in best]
-    return {lang: grams for lang, grams in profiles.items() if grams}
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    profiles: dict[str, list[int]] = {}
+    # At most ``size`` rows a language.
+    for r in counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= size).orderBy("lang", "place").collect():
+        profiles.setdefault(r["lang"], []).append(r["gram"])
+    return profiles
 
 
 def identify_languages(documents: DataFrame, profiles: dict[str, list[int]],
