@@ -21,6 +21,9 @@ SPACE = "▁"
 #: Longer words are merged one by one with a heap, the others all at once.
 SHORT_WORD = 40
 
+#: Rows decoded at once.
+DECODED_ROWS = 256
+
 #: Size of the hash table of merges, as a power of 2; few of 200,000 pairs collide in it.
 SLOT_BITS = 20
 
@@ -276,11 +279,13 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = model.pieces.__getitem__
-        for batch in batches:
-            texts = [None if ids is None else b"".join(map(look_up, ids))[1:]
-                     for ids in map(_ids, batch.column(batch.schema.get_field_index("pieces")))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
-                                             names=[*batch.schema.names, "decoded"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [None if ids is None else b"".join(map(look_up, ids))[1:]
+                         for ids in map(_ids, batch.column(batch.schema.get_field_index("pieces")))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
+                                                 names=[*batch.schema.names, "decoded"])
 
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())])
     return kept.mapInArrow(decode, schema)

@@ -52,10 +52,12 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subword_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as subword pieces with a tenth of the merges skipped, and whether they give its text back."""
     model = pieces.load_model(pieces.model_path())
-    encoded = pieces.encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model,
-                                      dropout=0.1)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # The decoder gets a digest to compare with, not the text.
+    encoded = pieces.encode_documents(documents, model, dropout=0.1).select("doc_id", "pieces", F.md5("text").alias("digest"))
     return pieces.decode_documents(encoded, model).select(
-        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+        F.md5("decoded").eqNullSafe(F.col("digest")).alias("lossless"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

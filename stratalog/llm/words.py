@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; it bounds the memory of a task, not a text's length.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
