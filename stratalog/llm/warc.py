@@ -160,6 +160,8 @@ def read_records(selected: DataFrame) -> DataFrame:
                                           row["refers_to"]))
                         yield _batch(found, RECORD)
 
+    # Index rows are small, but what they point to isn't: a given number of tasks is never merged.
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = (selected.select("page_id", "file", "offset", "length", "payload_bytes", "refers_to")
-                .repartition("file").sortWithinPartitions("file", "offset"))
+                .repartition(tasks, "file").sortWithinPartitions("file", "offset"))
     return in_order.mapInArrow(read, RECORD)
