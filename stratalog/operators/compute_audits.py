@@ -23,6 +23,12 @@ def _existing_ids(inventory: DataFrame, resource_type: str, name: str, scope=())
             .distinct().withColumn(f"_{name}_found", F.lit(True)))
 
 
+def _join_key(name: str, row_id: str):
+    """``_<name>``: the id to look up; a row that names none gets a key of its own,
+    so that such rows spread over all tasks of a join."""
+    return F.when(F.col(name) != "", F.col(name)).otherwise(F.concat(F.lit("\0"), row_id)).alias(f"_{name}")
+
+
 def snapshot_lineage(snapshots: DataFrame, volumes: DataFrame, inventory: DataFrame, scope=()) -> DataFrame:
     """Per snapshot: instance and image named in its description, and what still exists.
 
@@ -41,8 +47,9 @@ def snapshot_lineage(snapshots: DataFrame, volumes: DataFrame, inventory: DataFr
         F.regexp_extract(desc, LINEAGE_PATTERN, 2).alias("image_id"))
     vols = volumes.select("volume_id", *scope).distinct().withColumn("_vol_found", F.lit(True))
     out = (snaps.join(vols, ["volume_id", *scope], "left")
-           .join(_existing_ids(inventory, "instance", "instance_id", scope), ["instance_id", *scope], "left")
-           .join(_existing_ids(inventory, "image", "image_id", scope), ["image_id", *scope], "left"))
+           .select("*", _join_key("instance_id", "snapshot_id"), _join_key("image_id", "snapshot_id"))
+           .join(_existing_ids(inventory, "instance", "_instance_id", scope), ["_instance_id", *scope], "left")
+           .join(_existing_ids(inventory, "image", "_image_id", scope), ["_image_id", *scope], "left"))
 
     def exists(col: str, found: str):
         return F.when(F.col(col) == "", F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col(found), F.lit(False)))
@@ -50,8 +57,8 @@ def snapshot_lineage(snapshots: DataFrame, volumes: DataFrame, inventory: DataFr
     return out.select(
         *scope, "snapshot_id", "description", "start_time", "size", "volume_id",
         F.coalesce(F.col("_vol_found"), F.lit(False)).alias("volume_exists"),
-        "instance_id", exists("instance_id", "_instance_id_found").alias("instance_exists"),
-        "image_id", exists("image_id", "_image_id_found").alias("image_exists"))
+        "instance_id", exists("instance_id", "__instance_id_found").alias("instance_exists"),
+        "image_id", exists("image_id", "__image_id_found").alias("image_exists"))
 
 
 def orphan_flag(lineage: DataFrame):
@@ -83,8 +90,10 @@ def unused_volumes(volumes: DataFrame, snapshots: DataFrame, scope=()) -> DataFr
     tags = F.array_sort(F.array_distinct(F.transform(
         F.coalesce(F.col("tags"), F.array().cast("array<struct<key:string,value:string>>")),
         lambda t: F.concat(t["key"], F.lit("="), t["value"]))))
-    snaps = snapshots.select("snapshot_id", *scope).distinct().withColumn("_snap_found", F.lit(True))
-    vols = volumes.filter(F.col("state") == "available").join(snaps, ["snapshot_id", *scope], "left")
+    snaps = (snapshots.select(F.col("snapshot_id").alias("_snapshot_id"), *scope).distinct()
+             .withColumn("_snap_found", F.lit(True)))
+    vols = (volumes.filter(F.col("state") == "available").select("*", _join_key("snapshot_id", "volume_id"))
+            .join(snaps, ["_snapshot_id", *scope], "left"))
     reason = (F.when(F.col("snapshot_id").isNull() | (F.col("snapshot_id") == ""), F.lit("no_snapshot"))
               .when(F.col("_snap_found").isNull(), F.lit("snapshot_missing")))
     return vols.select(*scope, "volume_id", "size_gb", "create_time", "snapshot_id", tags.alias("tags"),
@@ -145,20 +154,21 @@ def _jump(step: DataFrame, rounds: int) -> tuple[DataFrame, bool]:
 
     ``step`` holds ``v, to, d`` for every node (a fixed point has ``to = v, d = 0``);
     each round composes the map with itself, so ``rounds = ceil(log2 n)`` reaches
-    any node within ``n`` steps. Steps only grow, so an unchanged total means every
-    walk has stopped and the loop ends early; it then returns ``True``.
+    any node within ``n`` steps. Walks known to have reached a fixed point take no
+    part in later rounds, where they would all join on it; once every walk has, the
+    loop ends early and returns ``True``.
     """
-    cur = step
-    total = cur.agg(F.sum("d")).first()[0] or 0
+    cur = step.filter(F.col("v").isNotNull()).select("v", "to", F.col("d").cast("bigint"), (F.col("d") == 0).alias("done"))
     for _ in range(rounds):
-        nxt = cur.select(F.col("v").alias("to"), F.col("to").alias("_to2"), F.col("d").alias("_d2"))
-        cur = _cut(cur.join(nxt, "to", "inner")
-                   .select("v", F.col("_to2").alias("to"), (F.col("d") + F.col("_d2")).alias("d")))
-        new_total = cur.agg(F.sum("d")).first()[0] or 0
-        if new_total == total:
-            return cur, True
-        total = new_total
-    return cur, False
+        nxt = cur.select(F.col("v").alias("to"), F.col("to").alias("_to2"), F.col("d").alias("_d2"),
+                         F.col("done").alias("_done2"))
+        moved = (cur.filter(~F.col("done")).join(nxt, "to", "inner")
+                 .select("v", F.col("_to2").alias("to"), (F.col("d") + F.col("_d2")).alias("d"),
+                         F.col("_done2").alias("done")))
+        cur = _cut(cur.filter("done").unionByName(moved))
+        if cur.filter(~F.col("done")).isEmpty():
+            return cur.drop("done"), True
+    return cur.drop("done"), False
 
 
 def volume_snapshot_ancestry(spark: SparkSession, volumes: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from stratalog.sources.tables import use_utc
 from stratalog.functions import parse_utc_seconds, percent_decode
 from stratalog.schemas import VERSION_CSV
 
-LISTING_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+LISTING_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                        "mode": "PERMISSIVE", "nullValue": "\u0000"}
 
@@ -27,10 +27,12 @@ def read_version_listing(spark: SparkSession, path: str, decode: bool = True,
     typed: ``true``/``false`` booleans, ``yyyy-MM-ddTHH:mm:ssZ`` times, whole-number
     sizes. Empty cells are null. Repeated lines stay repeated. Keys are decoded
     like a standard unquote (``+`` stays ``+``); exports that write a space as
-    ``+`` are read with ``plus_is_space``.
+    ``+`` are read with ``plus_is_space``. Encoded keys hold no line breaks, so large
+    files are read in parts; with ``decode=False`` keys may hold them, and each file
+    is read as a whole.
     """
     use_utc(spark)
-    raw = spark.read.schema(VERSION_CSV).options(**LISTING_CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(VERSION_CSV).options(**LISTING_CSV_OPTIONS, multiLine=not decode).csv(path)
     key = F.col("key")
     if plus_is_space:
         key = F.replace(key, F.lit("+"), F.lit("%20"))
