@@ -15,6 +15,9 @@ from stratalog.llm.words import blocks, hashed_words, window_hashes
 #: Words of the short runs whose smallest hash names a window's bucket.
 SEED_WORDS = 8
 
+#: Runs of one minimiser that one task may sort; the windows of more frequent ones are dealt out singly.
+BUCKET_RUNS = 10_000
+
 _LAST = 2**63 - 1
 
 
@@ -71,10 +74,10 @@ def _pack(with_runs: DataFrame, window: int) -> DataFrame:
                 packed = [b" ".join(words[a:b]) for a, b in zip(start, start + n + window - 1, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(start), batch.column(c)[i].as_py())) for c in ("doc", "text_id")]
-                    + [runs.field("seed"), runs.field("start"), pa.array(packed, pa.string())],
-                    names=["doc", "text_id", "seed", "start", "packed"])
+                    + [runs.field("seed"), runs.field("hot"), runs.field("start"), pa.array(packed, pa.string())],
+                    names=["doc", "text_id", "seed", "hot", "start", "packed"])
 
-    return with_runs.mapInArrow(pack, "doc long, text_id long, seed long, start int, packed string")
+    return with_runs.mapInArrow(pack, "doc long, text_id long, seed long, hot boolean, start int, packed string")
 
 
 def _first_holders(strings: DataFrame, window: int) -> DataFrame:
@@ -123,6 +126,26 @@ def _first_holders(strings: DataFrame, window: int) -> DataFrame:
             .mapInArrow(buckets, "seed long, string_id long, first long, offset int, n int"))
 
 
+def _first_holders_by_window(strings: DataFrame, window: int) -> DataFrame:
+    """As :func:`_first_holders`, for buckets too large for one task: every window is a row of its own."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "packed"):
+                words = hashed_words(block.column("packed"))
+                hashes, starts = window_hashes(words, window)
+                row = words.row[starts]
+                yield pa.RecordBatch.from_arrays(
+                    [*(block.column(c).take(pa.array(row)) for c in ("seed", "string_id", "doc")),
+                     pa.array(hashes.view(np.int64)), pa.array((starts - words.first[row]).astype(np.int32))],
+                    names=["seed", "string_id", "doc", "hash", "offset"])
+
+    windows = (strings.select("seed", "string_id", "doc", "packed")
+               .mapInArrow(cut, "seed long, string_id long, doc long, hash long, offset int"))
+    firsts = windows.groupBy("seed", "hash").agg(F.min("doc").alias("first"))
+    return windows.join(firsts, ["seed", "hash"]).select("seed", "string_id", "first", "offset", F.lit(1).alias("n"))
+
+
 def _remove(covered: DataFrame, window: int) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +180,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, seed_words:
     Neighbouring windows with one minimiser form a run. Only minimisers that occur in
     several texts can hold a repeat; their runs are cut out as one packed string each and
     sent to the minimiser's bucket, once for equal strings, where sorting brings equal
-    windows together. Later copies of a whole text need no search: all of it repeats.
+    windows together. A minimiser with more than ``BUCKET_RUNS`` runs has its strings cut
+    into windows, which are grouped by their hash over all tasks. Later copies of a whole
+    text need no search: all of it repeats.
 
     A null text has no words. A text shorter than ``window`` is kept. Rows that repeat an
     id don't repeat each other, and a null id counts as the last one.
@@ -168,16 +193,18 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, seed_words:
     copies = ids.join(firsts, "text_id").where("doc > first").select("doc", "text_id").distinct()
 
     runs = work_table(_find_runs(rows, window, seed_words), "passage-runs")
-    shared = (runs.groupBy("seed").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"))
-              .where("a <> b").select("seed"))
+    shared = (runs.groupBy("seed").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"),
+                                       (F.count("*") > BUCKET_RUNS).alias("hot"))
+              .where("a <> b").select("seed", "hot"))
     wanted = (runs.join(shared, "seed").groupBy("doc", "text_id")
-              .agg(F.collect_list(F.struct("seed", "start", "n")).alias("runs"))
+              .agg(F.collect_list(F.struct("seed", "hot", "start", "n")).alias("runs"))
               .join(firsts.select("text_id", F.col("first").alias("doc")), ["doc", "text_id"], "left_semi"))
     wanted = work_table(wanted, "passage-wanted")
     packed = (_pack(rows.join(wanted, ["doc", "text_id"]).select("doc", "text_id", "text", "runs"), window)
               .withColumn("string_id", F.xxhash64("packed")))
-    strings = packed.groupBy("seed", "string_id", "packed").agg(F.min("doc").alias("doc"))
-    holders = _first_holders(strings, window)
+    strings = packed.groupBy("seed", "hot", "string_id", "packed").agg(F.min("doc").alias("doc"))
+    holders = (_first_holders(strings.where("not hot").drop("hot"), window)
+               .unionByName(_first_holders_by_window(strings.where("hot"), window)))
     spans = (packed.select("doc", "text_id", "seed", "string_id", "start").join(holders, ["seed", "string_id"])
              .where("first < doc").withColumn("from", F.col("start") + F.col("offset"))
              .groupBy("doc", "text_id")

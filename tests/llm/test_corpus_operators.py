@@ -73,7 +73,9 @@ def test_signatures_estimate_weighted_similarity():
     assert (signature[0] == signature[1]).mean() == pytest.approx(0.6, abs=0.03)
 
 
-def test_repeated_passages_match_brute_force(spark, documents):
+@pytest.mark.parametrize("bucket_runs", [0, 2, 10_000])
+def test_repeated_passages_match_brute_force(spark, documents, monkeypatch, bucket_runs):
+    monkeypatch.setattr(repeated_passages, "BUCKET_RUNS", bucket_runs)
     window, seen, expected = 50, {}, []
     for i, text in enumerate(_texts()):
         words = WORD.findall(text or "")
