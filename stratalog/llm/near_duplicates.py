@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalog.llm.graph import connected_components
@@ -18,6 +19,12 @@ from stratalog.llm.words import Words, blocks, hashed_words, mix, window_hashes
 #: Signature coordinates that make up one band, and the number of bands.
 BAND_ROWS, BANDS = 5, 26
 
+#: A band shared by no more texts than this gives all their pairs; texts of a larger one are compared in blocks.
+FEW_TEXTS = 16
+
+#: Texts and bytes of shingle hashes in one half of a block.
+HALF_TEXTS, HALF_BYTES = 512, 8 << 20
+
 _NONE = np.uint64(2**64 - 1)
 _LEVEL_BITS = np.uint64(58)
 
@@ -107,13 +114,10 @@ def _signatures(texts: DataFrame, shingle: int, size: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sign, "id long, signature binary")
 
 
-def _neighbours(signatures: DataFrame, rows: int, bands: int) -> DataFrame:
-    """Pairs ``a < b`` of texts that agree in a whole band and stand side by side in its order.
+def _shared_bands(signatures: DataFrame, rows: int, bands: int) -> DataFrame:
+    """Every text's bands that other texts have too: ``band, tail, id, n``.
 
-    All texts are sorted by each band's coordinates and then by those that follow it. So
-    texts that agree in much more than the band stand together, and a band shared by very
-    many texts needs neither all its pairs nor one task: ranges of the order may cut it
-    anywhere. (A cut parts one pair of neighbours; they meet again in other bands.)
+    ``n`` texts have the band, and ``tail`` has some of the coordinates that follow it.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +137,38 @@ def _neighbours(signatures: DataFrame, rows: int, bands: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(tail.astype(np.int64)),
                                                   batch.column("id")], names=["band", "tail", "id"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_band, last_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            band = np.concatenate([last_band, batch.column("band").to_numpy()])
-            ids = np.concatenate([last_id, batch.column("id").to_numpy()])
-            last_band, last_id = band[-1:], ids[-1:]
-            same = (band[1:] == band[:-1]) & (ids[1:] != ids[:-1])
-            a, b = ids[:-1][same], ids[1:][same]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    spans = signatures.mapInArrow(spread, "band long, tail long, id long")
+    sizes = spans.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    return work_table(spans.join(sizes, "band").select("band", "tail", "id", "n"), "near-bands")
+
+
+def _neighbours(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that agree in a whole band: all of a small band, neighbours of a large one.
+
+    The texts of a large band are sorted by the coordinates that follow it, so that those
+    that agree in much more than the band stand together. Ranges of the order may cut it
+    anywhere. What these pairs leave apart is for :func:`_links_in_blocks`.
+    """
 
-    spans = work_table(signatures.mapInArrow(spread, "band long, tail long, id long"), "near-bands")
-    return (spans.repartitionByRange("band", "tail", "id").sortWithinPartitions("band", "tail", "id")
-            .mapInArrow(link, "a long, b long").distinct())
+    def link(reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last_band, last_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for batch in batches:
+                band = np.concatenate([last_band, batch.column("band").to_numpy()])
+                ids = np.concatenate([last_id, batch.column("id").to_numpy()])
+                last_band, last_id = band[-reach:], ids[-reach:]
+                for step in range(1, min(reach, len(ids) - 1) + 1):
+                    same = (band[step:] == band[:-step]) & (ids[step:] != ids[:-step])
+                    a, b = ids[:-step][same], ids[step:][same]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
+                                                     names=["a", "b"])
+        return pairs
+
+    few = shared.where(F.col("n") <= FEW_TEXTS).repartition("band").sortWithinPartitions("band", "id")
+    many = (shared.where(F.col("n") > FEW_TEXTS).repartitionByRange("band", "tail", "id")
+            .sortWithinPartitions("band", "tail", "id"))
+    return (few.mapInArrow(link(FEW_TEXTS - 1), "a long, b long")
+            .union(many.mapInArrow(link(1), "a long, b long")).distinct())
 
 
 def _estimates(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -164,8 +187,8 @@ def _estimates(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, estimate double"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Those pairs whose shingle counts have a weighted Jaccard similarity of ``threshold`` or more."""
+def _elements(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """``id`` and the sorted hashes of the shingle multiset of those texts that ``ids`` names."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,6 +201,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float)
                 yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(parts, pa.binary())],
                                                  names=["id", "elements"])
 
+    return work_table(texts.join(ids, "id", "left_semi").select("id", "text")
+                      .mapInArrow(shingles, "id long, elements binary").dropDuplicates(["id"]), "near-elements")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Those pairs whose shingle counts have a weighted Jaccard similarity of ``threshold`` or more."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -187,14 +217,101 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float)
                 keep.append(shared >= threshold * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    elements = work_table(texts.join(ids, "id", "left_semi").select("id", "text")
-                          .mapInArrow(shingles, "id long, elements binary").dropDuplicates(["id"]), "near-elements")
+    elements = _elements(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), texts, shingle)
     return (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a")
             .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def spanning_links(elements: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all sets which pairs of similarity ``threshold`` or more connect, one fewer than sets at most.
+
+    All pairs are compared exactly: the product of the table of sets and elements with
+    itself has the number of elements that each pair shares.
+    """
+    n, sizes = len(elements), np.array([len(x) for x in elements])
+    _, column, count = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+    common = count[column] > 1
+    row, column = np.repeat(np.arange(n), sizes)[common], (np.cumsum(count > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared, width = np.zeros((n, n), np.float32), 4096
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        table = np.zeros((n, min(width, int(column[-1]) + 1 - first)), np.float32)
+        table[row[a:b], column[a:b] - first] = 1
+        shared += table @ table.T
+    similar = shared >= threshold * (sizes[:, None] + sizes - shared.astype(np.float64))
+    new, links = np.ones(n, bool), []
+    for start in range(n):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            one = reached.pop()
+            found = np.flatnonzero(similar[one] & new)
+            new[found] = False
+            reached += found.tolist()
+            links += [(one, other) for other in found.tolist()]
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+
+
+def _links_in_blocks(shared: DataFrame, component: DataFrame, texts: DataFrame, shingle: int,
+                     threshold: float) -> DataFrame | None:
+    """Links between the classes that meet in a large band, or None if none do.
+
+    Every text is compared with all texts of other classes in the band. The band's texts
+    are dealt into parts, and each block holds two of them, so no task needs a whole band.
+    Parts of the band's largest class needn't meet each other: a band that is nearly
+    one class takes few blocks.
+    """
+    members = (shared.where(F.col("n") > FEW_TEXTS).select("band", "id").join(component, "id", "left")
+               .select("band", "id", F.coalesce("component", "id").alias("class")))
+    main = (members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
+            .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    members = work_table(members.join(main, "band").select("band", "id", "class", (F.col("class") == F.col("main")).alias("in_main")),
+                         "near-mixed")
+    if members.isEmpty():
+        return None
+    elements = _elements(members.select("id").distinct(), texts, shingle)
+
+    def parts(some: Column) -> Column:
+        return F.greatest(F.ceil(F.count(F.when(some, 1)) / HALF_TEXTS),
+                          F.ceil(F.sum(F.when(some, F.col("bytes"))) / HALF_BYTES))
+
+    sizes = (members.join(elements.select("id", F.octet_length("elements").alias("bytes")), "id").groupBy("band")
+             .agg(parts(~F.col("in_main")).alias("others"), parts(F.col("in_main")).alias("mains")))
+    number = F.xxhash64("id", F.lit("part"))
+    part = F.when(F.col("in_main"), F.col("others") + F.pmod(number, "mains")).otherwise(F.pmod(number, "others"))
+    meets = F.when(F.col("in_main"), F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("others") + F.col("mains") - 1), F.col("part")))
+    dealt = (members.join(sizes, "band").withColumn("part", part).withColumn("other", F.explode(meets))
+             .select("id", "class", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
+
+    def links(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids, classes = (np.concatenate([x.column(c).to_numpy() for x in block]) for c in ("id", "class"))
+        a, b = spanning_links([np.frombuffer(x.as_py(), np.uint32) for part in block for x in part.column("elements")],
+                              threshold)
+        apart = classes[a] != classes[b]
+        return pa.RecordBatch.from_arrays([pa.array(ids[a[apart]]), pa.array(ids[b[apart]])], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            for a, b in pairwise([0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]):
+                if a < b:
+                    if held and block[a] != last:
+                        yield links(held)
+                        held = []
+                    held.append(batch.slice(a, b - a))
+                    last = block[a]
+        if held:
+            yield links(held)
+
+    return (dealt.join(elements, "id").select("block", "id", "class", "elements").repartition("block")
+            .sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: float = 0.8,
                            rows: int = BAND_ROWS, bands: int = BANDS) -> DataFrame:
     """The class of near duplicates of every document: ``doc_id, row_id, class_id, is_first``.
@@ -206,10 +323,12 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: fl
     of its own. There is one row for each input row; ``row_id`` is a hash of id and text.
 
     Equal texts are one text from the start. Weighted MinHash signatures, cut into
-    ``bands`` bands of ``rows`` coordinates, find the candidates, a few for each text.
-    Signatures also settle the clear cases (four standard errors from the threshold); the
-    others are compared exactly, first each text's most similar ones, then all that still
-    link different classes. At a similarity of 0.8, all bands miss a pair once in 30,000.
+    ``bands`` bands of ``rows`` coordinates, find the candidates: all texts that share a
+    band. Signatures also settle the clear cases (four standard errors from the threshold);
+    the others are compared exactly, first each text's most similar ones, then all that
+    still link different classes. Of a band that many texts share, only neighbours are
+    compared at first, and then all texts whose classes still differ, exactly and in
+    blocks. At a similarity of 0.8, all bands miss a pair once in 30,000.
 
     Null texts, and those without a word, are each alone. Repeated rows of one id share
     its class, and only one of them is first. Null ids come last in their class. An empty
@@ -218,7 +337,8 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: fl
     # Texts go by a 64-bit hash, so copies are one text without moving any text.
     texts = documents.select(F.xxhash64("text").alias("id"), "text").where("text is not null")
     signatures = work_table(_signatures(texts, shingle, rows * bands).distinct(), "near-signatures")
-    pairs = work_table(_estimates(_neighbours(signatures, rows, bands), signatures), "near-pairs")
+    shared = _shared_bands(signatures, rows, bands)
+    pairs = work_table(_estimates(_neighbours(shared), signatures), "near-pairs")
     margin = 4 * math.sqrt(threshold * (1 - threshold) / (rows * bands))
     sure = pairs.where(F.col("estimate") >= threshold + margin).select("a", "b")
     open_pairs = pairs.where(F.col("estimate").between(threshold - margin, threshold + margin)
@@ -232,7 +352,11 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: fl
     rest = work_table(ranked.where("not _best").join(named[0], "a", "left").join(named[1], "b", "left")
                       .where("not coalesce(_a, a) <=> coalesce(_b, b)").select("a", "b"), "near-rest")
     if not rest.isEmpty():
-        component = connected_components(links.union(_similar(rest, texts, shingle, threshold)))
+        links = work_table(links.union(_similar(rest, texts, shingle, threshold)), "near-links")
+        component = connected_components(links)
+    more = _links_in_blocks(shared, component, texts, shingle, threshold)
+    if more is not None:
+        component = connected_components(links.union(more))
     return _named_classes(documents, component)
 
 

@@ -65,6 +65,21 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert near_duplicates.near_duplicate_classes(_empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("half_texts", [40, 512])
+def test_copies_edited_apart_join_their_original(spark, monkeypatch, half_texts):
+    """Made-up copies are like the original (0.82), but not like each other (0.67)."""
+    monkeypatch.setattr(near_duplicates, "HALF_TEXTS", half_texts, raising=False)
+    base, rng = _words(6, 400), random.Random(7)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 501):
+        copy = list(base)
+        for at in range(8):
+            copy[at * 50 + rng.randrange(5, 45)] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert classes.where("class_id = 0").count() == len(rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     common, own = rng.integers(0, 2**63, 600).astype(np.uint64), rng.integers(0, 2**63, 400).astype(np.uint64)
