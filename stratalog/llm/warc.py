@@ -24,6 +24,9 @@ MAX_GAP = 64 << 10
 #: Bytes of one request; longer runs of records take several.
 MAX_REQUEST = 8 << 20
 
+#: Header fields of a revisit record beside those of the WARC standard.
+REFERS_TO_PAGE, PAYLOAD_BYTES = "X-Refers-To-Page", "X-Payload-Length"
+
 INDEX = ("page_id long, url string, file string, offset long, length long, payload_bytes long, "
          "payload_digest string, record_type string, refers_to long")
 RECORD = ("page_id long, record_type string, url string, payload binary, payload_bytes long, "
@@ -39,17 +42,26 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
                                       names=[name for name, _ in fields])
 
 
-def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One gzip member holding one WARC/1.1 record; a revisit has no payload of its own."""
+def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{url or ""}:{digest}')}>"
+
+
+def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None,
+            refers_to_url: str | None) -> bytes:
+    """One gzip member holding one WARC/1.1 record; a revisit has no payload of its own.
+
+    A revisit's header names the record that has the payload, its page and the payload's size.
+    """
     body = payload if refers_to is None else b""
-    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id}:{url}:{digest}")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:uuid:{name}>", "WARC-Date: 1970-01-01T00:00:00Z",
+             f"WARC-Record-ID: {_record_id(page_id, url, digest)}", "WARC-Date: 1970-01-01T00:00:00Z",
              # A line break would end the header line, so it is percent-encoded.
              "WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"),
              f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: text/html; charset=utf-8"]
     if refers_to is not None:
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                  f"WARC-Refers-To: {_record_id(refers_to, refers_to_url, digest)}",
+                  f"{REFERS_TO_PAGE}: {refers_to}", f"{PAYLOAD_BYTES}: {len(payload)}"]
     lines += [f"Content-Length: {len(body)}", "", ""]
     packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n") + packer.flush()
@@ -82,11 +94,13 @@ def write_archives(pages: DataFrame, out_dir: str | None = None) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     marked = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("payload_digest"))
     first = (marked.where(F.octet_length(F.coalesce("html", F.lit(""))) >= MIN_REVISIT_BYTES)
-             .groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-             .where("first < last").select("payload_digest", "first"))
+             .groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"),
+                                            F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
+                                            .alias("record"))
+             .where("first < last").select("payload_digest", "first", F.col("record.url").alias("first_url")))
     planned = marked.join(first, "payload_digest", "left").select(
         "page_id", "url", "html", "payload_digest", F.when(F.col("page_id") > F.col("first"), F.col("first"))
-        .alias("refers_to"))
+        .alias("refers_to"), F.col("first_url").alias("refers_to_url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(out_dir)
@@ -98,7 +112,8 @@ def write_archives(pages: DataFrame, out_dir: str | None = None) -> DataFrame:
                     store.create_dir(folder, recursive=True)
                     sink = store.open_output_stream(f"{folder}/{name}", compression=None)
                 data, refers_to = (row["html"] or "").encode(), row["refers_to"]
-                record = _record(row["page_id"], row["url"] or "", data, row["payload_digest"], refers_to)
+                record = _record(row["page_id"], row["url"] or "", data, row["payload_digest"], refers_to,
+                                 row["refers_to_url"])
                 sink.write(record)
                 rows.append((row["page_id"], row["url"], name, offset, len(record), len(data), row["payload_digest"],
                              "response" if refers_to is None else "revisit", refers_to))
@@ -131,9 +146,9 @@ def read_records(selected: DataFrame) -> DataFrame:
     Rows are sorted by archive and offset, and neighbouring byte ranges become one
     request, so a few records cost a few short reads and a whole archive is read in
     order. Returns ``page_id, record_type, url, payload, payload_bytes,
-    payload_digest, refers_to``. Type, URL and digest come from the record's header. A
-    revisit holds no payload: it is null here, and its size and the record that has it
-    come from the index. Raises ``ValueError`` if a response doesn't match its digest.
+    payload_digest, refers_to``. All but the id come from the record. A revisit holds no
+    payload: it is null here, and its header has its size and the page whose record has it.
+    Raises ``ValueError`` if a response doesn't match its digest.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +171,12 @@ def read_records(selected: DataFrame) -> DataFrame:
                                 raise ValueError(f"{file} at {row['offset']}: the payload doesn't match its digest")
                             found.append((row["page_id"], kind, fields["WARC-Target-URI"],
                                           payload if kind == "response" else None,
-                                          len(payload) if kind == "response" else row["payload_bytes"], digest,
-                                          row["refers_to"]))
+                                          len(payload) if kind == "response" else int(fields[PAYLOAD_BYTES]), digest,
+                                          None if kind == "response" else int(fields[REFERS_TO_PAGE])))
                         yield _batch(found, RECORD)
 
     # Index rows are small, but what they point to isn't: a given number of tasks is never merged.
     tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = (selected.select("page_id", "file", "offset", "length", "payload_bytes", "refers_to")
+    in_order = (selected.select("page_id", "file", "offset", "length")
                 .repartition(tasks, "file").sortWithinPartitions("file", "offset"))
     return in_order.mapInArrow(read, RECORD)

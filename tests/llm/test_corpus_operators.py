@@ -191,7 +191,9 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     rows = [(5, "http://a/", long), (2, "http://b/\r\nX: y", long), (9, None, long), (1, "u", "short"), (3, "u", "short"),
             (4, "u", None), (6, "u", ""), (7, "u", "é" * 300)]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}")
-    got = {r.page_id: r for r in warc.read_records(index).collect()}
+    # Where the records are is all that reading takes from the index.
+    places = index.select("page_id", "file", "offset", "length")
+    got = {r.page_id: r for r in warc.read_records(places).collect()}
     for page, _, html in rows:
         data = (html or "").encode()
         assert (got[page].payload_bytes, got[page].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
@@ -199,6 +201,11 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert (got[page].record_type, got[page].refers_to) == expected
         assert got[page].payload == (None if page in (5, 9) else data)
     assert [r.page_id for r in warc.read_records(index.where("page_id = 7")).collect()] == [7]
+    heads = {}
+    for r in index.where("page_id in (2, 5)").collect():
+        with open(r.file.removeprefix("file://"), "rb") as archive:
+            heads[r.page_id] = warc.parse_record(archive.read()[r.offset:r.offset + r.length])[0]
+    assert heads[5]["WARC-Refers-To"] == heads[2]["WARC-Record-ID"]
 
 
 def test_mix_meets_its_targets(spark, documents):
