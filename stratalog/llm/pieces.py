@@ -188,8 +188,8 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: int, dropout: float,
-                 variants: int) -> pa.ListArray:
+def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: int,
+                 dropout: float) -> pa.ListArray:
     """Piece ids of every text; ``keys`` are numbers that tell the texts' dropout apart."""
     data, offsets = text_bytes(column)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -208,11 +208,11 @@ def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: in
     length = np.diff(np.append(start, len(codes)))
     text = np.searchsorted(first, start, side="right") - 1
     number = np.arange(len(start)) - np.searchsorted(start, first)[text]
-    variant = mix(keys[text] + mix(number.astype(np.uint64) + np.uint64(seed))) % np.uint64(variants if dropout > 0 else 1)
-    word_keys = segment_hashes(codes.astype(np.uint64), start, start + length) ^ mix(variant + mix(np.uint64([seed])))
+    place = mix(keys[text] + mix(number.astype(np.uint64) + np.uint64(seed))) if dropout > 0 else np.zeros(1, np.uint64)
+    word_keys = segment_hashes(codes.astype(np.uint64), start, start + length) ^ mix(place + mix(np.uint64([seed])))
     _, example, word = np.unique(word_keys, return_index=True, return_inverse=True)
 
-    # Every different word and variant once.
+    # Every word in its place; without dropout, every different word once.
     sizes, parts, owners = np.ones(len(example), np.int64), [], []
     for n in np.unique(length[example]):
         same = np.flatnonzero(length[example] == n)
@@ -245,14 +245,13 @@ def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: in
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)), mask=mask)
 
 
-def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 1,
-                     variants: int = 16) -> DataFrame:
+def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """Add ``pieces``, the ids of the pieces of each whole ``text``, to ``documents``.
 
     Words are merged from characters by the model's scores, but a merge is skipped with
     probability ``dropout``, and so a word gets different pieces in different places. A
-    hash of ``seed``, ``doc_id``, the word and its place decides, and picks one of
-    ``variants`` ways for each word: reruns agree, and another seed gives other pieces.
+    hash of ``seed``, ``doc_id``, the word and its place decides for each merge: reruns
+    agree, and another seed gives other pieces.
     Without dropout the pieces are those of the SentencePiece library, but for a literal
     space sign, which goes by its bytes.
 
@@ -266,7 +265,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0
             for block in blocks(batch, "text"):
                 keys = block.column(block.num_columns - 1).to_numpy().view(np.uint64)
                 texts = block.column(block.schema.get_field_index("text"))
-                found = encode_texts(model, texts, keys, seed, dropout, variants)
+                found = encode_texts(model, texts, keys, seed, dropout)
                 yield pa.RecordBatch.from_arrays([*block.columns[:-1], found], names=[*block.schema.names[:-1], "pieces"])
 
     schema = T.StructType([*kept.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])

@@ -165,12 +165,30 @@ def test_merging_together_or_by_agenda_is_the_same(monkeypatch):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer folder")
     model, column = pieces.load_model(pieces.model_path()), pa.array([" ".join(_words(7, 300)), "   the    end"])
-    encode = lambda: pieces.encode_texts(model, column, np.arange(2, dtype=np.uint64), 1, 0.3, 4).to_pylist()
+    encode = lambda: pieces.encode_texts(model, column, np.arange(2, dtype=np.uint64), 1, 0.3).to_pylist()
     together = encode()
     monkeypatch.setattr(pieces, "SHORT_WORD", 1)
     assert encode() == together
 
 
+def test_a_frequent_word_keeps_getting_new_pieces():
+    """A small made-up model, in which any two neighbouring pieces of a run of one letter merge."""
+    size, longest = 32, 12
+    merges = {a * size + b: (a + b) << 20 | (a + b) for a in range(1, longest) for b in range(1, longest + 1 - a)}
+    chars = (-1 - np.arange(0x110000)).astype(np.int32)
+    chars[ord("a")], chars[ord(" ")] = 1, 0
+    pairs, slots = np.array([*merges, -1], np.int64), np.full(1 << pieces.SLOT_BITS, len(merges), np.int32)
+    for i, slot in enumerate(pieces._slot(pairs[:-1]).tolist()):
+        while slots[slot] != len(merges):
+            slot = (slot + 1) % len(slots)
+        slots[slot] = i
+    model = pieces.PieceModel([b"a" * i for i in range(size)], chars, np.zeros(256, np.int64), pairs,
+                              np.array([*merges.values(), 2**62]), slots)
+    column = pa.array(["a" * longest] * 2000)
+    found = pieces.encode_texts(model, column, np.arange(2000, dtype=np.uint64), seed=1, dropout=0.3).to_pylist()
+    assert all(sum(ids) == longest for ids in found) and len(set(map(tuple, found))) > 16
+
+
 def test_personal_data_by_format_and_by_phrase(spark):
     # Made-up addresses and numbers.
     seeds = [f"you can reach me at a{i}@mail.example or so" for i in range(8)]
