@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm import (fingerprints, knn, language, mixing, near_duplicates, personal_data, pieces, repeated_passages,
-                           url_filter, warc)
+from stratalog.llm import (fingerprints, jaccard_join, knn, language, manifest, mixing, near_duplicates, personal_data, pieces,
+                           repeated_passages, url_filter, warc, whitening)
 from stratalog.sources.tables import read_table
 
 
@@ -87,3 +87,34 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates along the eight main components."""
+    white = whitening.whiten_vectors(read_table(spark, tables_dir, "embeddings"), components=8, scale=1024, shift=100_000)
+    both = F.arrays_zip("whitened", "explained")
+    return white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(both).alias("at", "one")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of texts that share 85% of their four-word shingles."""
+    return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the dataset's hash tree, checked after changing one document in five.
+
+    The change only turns A-Z into lower case, so documents without capital letters still verify.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    others = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    is_changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = documents.select("doc_id", "source", manifest.row_hash(*others, "text").alias("leaf"),
+                              F.when(is_changed, manifest.row_hash(*others, lower)).alias("changed"))
+    return manifest.merkle_proofs(leaves, source="source", order=["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
