@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +20,8 @@ from stratalog.llm.words import Words, blocks, hashed_words, mix, segment_hashes
 #: Each size band's greatest set has so many times the shingles of its smallest.
 BAND_RATIO = 1.5
 
-#: Bits of a bitmap for each shingle of a set, at least.
-BITS_PER_SHINGLE = 8
+#: Bits of a bitmap for each shingle of a set, at least: few where maps travel, more where the shingles are at hand.
+SMALL_MAP, LARGE_MAP = 2, 16
 
 #: Sets and bytes of shingles in one half of a tile.
 HALF_SETS, HALF_BYTES = 512, 8 << 20
@@ -98,9 +98,9 @@ def tile_keys(row: np.ndarray, hashes: np.ndarray, n_rows: int, percent: int) ->
     return (np.concatenate(owners), np.concatenate(keys)) if owners else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def bitmap(hashes: np.ndarray) -> np.ndarray:
+def bitmap(hashes: np.ndarray, bits_each: int) -> np.ndarray:
     """A set's shingles on a map of bits, whose width is a power of 2."""
-    width = max(64, 1 << (len(hashes) * BITS_PER_SHINGLE - 1).bit_length())
+    width = max(64, 1 << (len(hashes) * bits_each - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").view(np.uint64)
@@ -128,8 +128,9 @@ def is_linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(left) + len(right) - common)
 
 
-def _sets(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``id, bits, shingles`` of those texts that ``ids`` names: bitmap and sorted hashes."""
+def _sets(ids: DataFrame, texts: DataFrame, size: int, bits_each: int = 0) -> DataFrame:
+    """``id, n, value`` of those texts that ``ids`` names: number of shingles, and their sorted hashes or bitmap."""
+    ids = work_table(ids, "jaccard-ids")
     wanted = wanted_filter(ids)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,31 +143,31 @@ def _sets(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                 row, hashes = shingle_sets(hashed_words(pc.ascii_lower(block.column("text"))), size)
                 borders = np.searchsorted(row, np.arange(block.num_rows + 1))
                 found = [hashes[a:b] for a, b in pairwise(borders)]
-                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array([bitmap(x).tobytes() for x in found], pa.binary()),
-                                                  pa.array([x.tobytes() for x in found], pa.binary())],
-                                                 names=["id", "bits", "shingles"])
+                values = [(bitmap(x, bits_each) if bits_each else x).tobytes() for x in found]
+                yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(borders)), pa.array(values, pa.binary())],
+                                                 names=["id", "n", "value"])
 
-    found = texts.mapInArrow(collect, "id long, bits binary, shingles binary")
-    return work_table(found.join(ids, "id", "left_semi").dropDuplicates(["id"]), "jaccard-sets")
+    return work_table(texts.mapInArrow(collect, "id long, n long, value binary").join(ids, "id", "left_semi")
+                      .dropDuplicates(["id"]), "jaccard-sets")
 
 
 def _numbers(values: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), np.uint64) for x in values]
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs that are linked; only what the bitmaps allow is compared in full."""
+def _linked_pairs(pairs: DataFrame, maps: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those pairs that are linked; only what sizes and bitmaps allow is compared in full."""
 
-    def both(some: DataFrame, column: str) -> DataFrame:
-        side = lambda end, name: sets.select(F.col("id").alias(end), F.octet_length("shingles").alias(f"{name}_bytes"),
-                                             F.col(column).alias(name))
-        return some.join(side("a", "left"), "a").join(side("b", "right"), "b")
+    def both(some: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            some = some.join(sets.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return some
 
     def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [batch.column(f"{name}_bytes").to_numpy() // 8 for name in ("left", "right")]
             keep = []
-            for n, m, a, b in zip(*sizes, _numbers(batch.column("left")), _numbers(batch.column("right")), strict=True):
+            for n, m, a, b in zip(batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist(),
+                                  _numbers(batch.column("value_a")), _numbers(batch.column("value_b")), strict=True):
                 width = min(len(a), len(b))
                 keep.append(may_be_linked(n, np.array([m]), _folded(a, width), _folded(b, width)[None], percent)[0])
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -174,80 +175,105 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [is_linked(a, b, percent) for a, b in
-                    zip(_numbers(batch.column("left")), _numbers(batch.column("right")), strict=True)]
+                    zip(_numbers(batch.column("value_a")), _numbers(batch.column("value_b")), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    alike = F.least("left_bytes", "right_bytes") * 100 >= F.greatest("left_bytes", "right_bytes") * percent
-    near = both(pairs, "bits").where(alike).mapInArrow(allowed, "a long, b long")
-    return both(near, "shingles").mapInArrow(linked, "a long, b long")
+    alike = both(pairs, maps, "n").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
+    near = work_table(both(alike, maps, "n", "value").mapInArrow(allowed, "a long, b long"), "jaccard-near")
+    sets = _sets(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), texts, shingle)
+    return both(near, sets, "value").mapInArrow(linked, "a long, b long")
 
 
-def links_of_tile(classes: np.ndarray, bits: list[np.ndarray], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all classes of a tile's sets which any links would join.
+def _by_size(sizes: np.ndarray, classes: np.ndarray, maps: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of a tile with those after it that size, class and bitmap allow; classes may change on the way.
 
-    Sets go by size, so each one meets only those that its size allows.
+    The tile's sets must stand by size.
     """
-    sizes = np.array([len(x) for x in sets])
-    order = np.argsort(sizes, kind="stable")
-    sizes, classes = sizes[order], classes[order]
-    width = min(map(len, bits))
-    maps = np.array([_folded(bits[i], width) for i in order])
+    width = min(map(len, maps))
+    table = np.array([_folded(x, width) for x in maps])
     ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-    links = []
     for i, end in enumerate(ends.tolist()):
         others = i + 1 + np.flatnonzero(classes[i + 1:end] != classes[i])
         if len(others):
-            others = others[may_be_linked(sizes[i], sizes[others], maps[i], maps[others], percent)]
+            others = others[may_be_linked(sizes[i], sizes[others], table[i], table[others], percent)]
+        if len(others):
+            yield i, others
+
+
+def links_of_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all classes of a tile's sets, given by size, which any links would join."""
+    maps, links, classes = [bitmap(x, LARGE_MAP) for x in sets], [], classes.copy()
+    for i, others in _by_size(np.array([len(x) for x in sets]), classes, maps, percent):
         for j in others.tolist():
-            if classes[i] != classes[j] and is_linked(sets[order[i]], sets[order[j]], percent):
-                links.append((int(order[i]), int(order[j])))
+            if classes[i] != classes[j] and is_linked(sets[i], sets[j], percent):
+                links.append((i, j))
                 classes[classes == classes[j]] = classes[i]
     return links
 
 
-def _tile_links(shared: DataFrame, component: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links between classes that still meet under a key, or None if none do.
-
-    A key's sets are dealt into parts, and each tile holds two of them, so no task needs all.
-    """
-    members = (shared.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("class")))
-    several = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"),
-                                          F.bit_xor("id").alias("all")).where("n > 2 and least < most")
-               # Keys that the same sets share need one tile.
-               .groupBy("n", "all").agg(F.min("key").alias("key")))
-    members = work_table(members.join(several.select("key"), "key"), "jaccard-members")
-    if members.isEmpty():
-        return None
-    parts = (members.join(sets.select("id", F.octet_length("shingles").alias("bytes")), "id").groupBy("key")
-             .agg(F.greatest(F.ceil(F.count("*") / HALF_SETS), F.ceil(F.sum("bytes") / HALF_BYTES)).alias("parts")))
-    dealt = (members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), "parts"))
-             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("parts = 1 or other <> part")
-             .select("id", "class", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
-
-    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        ids = table.column("id").to_numpy()
-        found = links_of_tile(table.column("class").to_numpy().copy(), _numbers(table.column("bits")),
-                              _numbers(table.column("shingles")), percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+def _map_tiles(rows: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``solve`` to each tile's rows, by size."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
         for batch in batches:
             tile = batch.column("tile").to_numpy()
             for a, b in pairwise([0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]):
                 if a < b:
                     if held and tile[a] != last:
-                        yield compare(held)
+                        yield solve(pa.Table.from_batches(held).combine_chunks())
                         held = []
                     held.append(batch.slice(a, b - a))
                     last = tile[a]
         if held:
-            yield compare(held)
+            yield solve(pa.Table.from_batches(held).combine_chunks())
+
+    return rows.repartition("tile").sortWithinPartitions("tile", "n").mapInArrow(tiles, schema)
 
-    return (dealt.join(sets, "id").select("tile", "id", "class", "bits", "shingles").repartition("tile")
-            .sortWithinPartitions("tile").mapInArrow(solve, "a long, b long"))
+
+def _different_groups(members: DataFrame, key: str) -> DataFrame:
+    """Groups of more than one class; of those with the same members, one."""
+    groups = (members.groupBy(key).agg(F.count("*").alias("n"), F.bit_xor("id").alias("all"), F.min("class").alias("least"),
+                                       F.max("class").alias("most")).where("least < most")
+              .groupBy("n", "all").agg(F.min(key).alias(key)))
+    return members.join(groups.select(key), key)
+
+
+def _links_in_tiles(shared: DataFrame, component: DataFrame, maps: DataFrame, texts: DataFrame, shingle: int,
+                    percent: int) -> DataFrame | None:
+    """Links between classes that still meet under a key, or None if none can be linked.
+
+    A key's sets are dealt into parts, and each tile holds two of them, so no task needs all.
+    Only sets that have a possible partner there fetch their shingles.
+    """
+    members = (shared.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("class")))
+    members = work_table(_different_groups(members, "key"), "jaccard-members")
+    parts = (members.join(maps.select("id", "n"), "id").groupBy("key")
+             .agg(F.greatest(F.ceil(F.count("*") / HALF_SETS), F.ceil(F.sum("n") * 8 / HALF_BYTES)).alias("parts")))
+    dealt = (members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), "parts"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("parts = 1 or other <> part")
+             .select("id", "class", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
+
+    def possible(tile: pa.Table) -> pa.RecordBatch:
+        some = np.zeros(tile.num_rows, bool)
+        for i, others in _by_size(tile.column("n").to_numpy(), tile.column("class").to_numpy(), _numbers(tile.column("value")), percent):
+            some[i] = some[others] = True
+        return pa.RecordBatch.from_arrays([pa.array(tile.column(c).to_numpy()[some]) for c in ("tile", "id", "class")],
+                                          names=["tile", "id", "class"])
+
+    def links(tile: pa.Table) -> pa.RecordBatch:
+        ids = tile.column("id").to_numpy()
+        a, b = np.array(links_of_tile(tile.column("class").to_numpy(), _numbers(tile.column("value")), percent),
+                        np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+
+    near = work_table(_map_tiles(dealt.join(maps, "id").select("tile", "id", "class", "n", "value"), possible,
+                                 "tile long, id long, class long"), "jaccard-near")
+    near = work_table(_different_groups(near, "tile"), "jaccard-near")
+    if near.isEmpty():
+        return None
+    sets = _sets(near.select("id").distinct(), texts, shingle)
+    return _map_tiles(near.join(sets, "id").select("tile", "id", "class", "n", "value"), links, "a long, b long")
 
 
 def jaccard_components(documents: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
@@ -301,11 +327,11 @@ def jaccard_components(documents: DataFrame, shingle: int = 4, percent: int = 85
 
     shared = work_table(rows.select("id", "keys").mapInArrow(only_shared, "id long, key long").join(firsts, "key")
                         .distinct(), "jaccard-shared")
-    sets = _sets(work_table(shared.select("id").distinct(), "jaccard-wanted"), texts, shingle)
+    maps = _sets(shared.select("id").distinct(), texts, shingle, SMALL_MAP)
     pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = work_table(_checked(pairs, sets, percent), "jaccard-links")
+    links = work_table(_linked_pairs(pairs, maps, texts, shingle, percent), "jaccard-links")
     component = connected_components(links)
-    more = _tile_links(shared.select("key", "id"), component, sets, percent)
+    more = _links_in_tiles(shared.select("key", "id"), component, maps, texts, shingle, percent)
     if more is not None:
         component = connected_components(links.union(more))
     named = (rows.where("n_shingles > 0").join(component, "id", "left")
