@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -184,16 +184,17 @@ def _linked_pairs(pairs: DataFrame, maps: DataFrame, texts: DataFrame, shingle:
     return both(near, sets, "value").mapInArrow(linked, "a long, b long")
 
 
-def _by_size(sizes: np.ndarray, classes: np.ndarray, maps: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set of a tile with those after it that size, class and bitmap allow; classes may change on the way.
+def _by_size(sizes: np.ndarray, labels: Sequence[np.ndarray], maps: list[np.ndarray],
+             percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of a tile with those after it that sizes and bitmaps allow and that differ in all labels.
 
-    The tile's sets must stand by size.
+    The tile's sets must stand by size. Labels may change on the way.
     """
     width = min(map(len, maps))
     table = np.array([_folded(x, width) for x in maps])
     ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
     for i, end in enumerate(ends.tolist()):
-        others = i + 1 + np.flatnonzero(classes[i + 1:end] != classes[i])
+        others = i + 1 + np.flatnonzero(np.logical_and.reduce([label[i + 1:end] != label[i] for label in labels]))
         if len(others):
             others = others[may_be_linked(sizes[i], sizes[others], table[i], table[others], percent)]
         if len(others):
@@ -203,7 +204,7 @@ def _by_size(sizes: np.ndarray, classes: np.ndarray, maps: list[np.ndarray], per
 def links_of_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all classes of a tile's sets, given by size, which any links would join."""
     maps, links, classes = [bitmap(x, LARGE_MAP) for x in sets], [], classes.copy()
-    for i, others in _by_size(np.array([len(x) for x in sets]), classes, maps, percent):
+    for i, others in _by_size(np.array([len(x) for x in sets]), [classes], maps, percent):
         for j in others.tolist():
             if classes[i] != classes[j] and is_linked(sets[i], sets[j], percent):
                 links.append((i, j))
@@ -211,8 +212,33 @@ def links_of_tile(classes: np.ndarray, sets: list[np.ndarray], percent: int) ->
     return links
 
 
-def _map_tiles(rows: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``solve`` to each tile's rows, by size."""
+def chances_of_tile(classes: np.ndarray, sizes: np.ndarray, maps: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which could have a link with another class, judged by their bitmaps."""
+    groups, pairs = np.arange(len(sizes)), []
+    for i, others in _by_size(sizes, [classes, groups], maps, percent):
+        for j in others.tolist():
+            if groups[i] != groups[j]:
+                pairs.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return pairs
+
+
+def _in_tiles(members: DataFrame, sizes: DataFrame, sets: DataFrame, solve: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """Pairs that ``solve`` finds among all sets of each ``key``.
+
+    A key's sets are dealt into parts, and each tile holds two of them, so no task needs all.
+    """
+    parts = (members.join(sizes.select("id", "n"), "id").groupBy("key")
+             .agg(F.greatest(F.ceil(F.count("*") / HALF_SETS), F.ceil(F.sum("n") * 8 / HALF_BYTES)).alias("parts")))
+    dealt = (members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), "parts"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("parts = 1 or other <> part")
+             .select("id", "class", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
+
+    def solved(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        tile = pa.Table.from_batches(held).combine_chunks()
+        a, b = np.array(solve(tile), np.int64).reshape(-1, 2).T
+        ids = tile.column("id").to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
@@ -221,59 +247,41 @@ def _map_tiles(rows: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], sch
             for a, b in pairwise([0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]):
                 if a < b:
                     if held and tile[a] != last:
-                        yield solve(pa.Table.from_batches(held).combine_chunks())
+                        yield solved(held)
                         held = []
                     held.append(batch.slice(a, b - a))
                     last = tile[a]
         if held:
-            yield solve(pa.Table.from_batches(held).combine_chunks())
+            yield solved(held)
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "n").mapInArrow(tiles, schema)
+    return work_table(dealt.join(sets, "id").select("tile", "id", "class", "n", "value").repartition("tile")
+                      .sortWithinPartitions("tile", "n").mapInArrow(tiles, "a long, b long").distinct(), "jaccard-tiles")
 
 
-def _different_groups(members: DataFrame, key: str) -> DataFrame:
-    """Groups of more than one class; of those with the same members, one."""
-    groups = (members.groupBy(key).agg(F.count("*").alias("n"), F.bit_xor("id").alias("all"), F.min("class").alias("least"),
-                                       F.max("class").alias("most")).where("least < most")
-              .groupBy("n", "all").agg(F.min(key).alias(key)))
-    return members.join(groups.select(key), key)
-
-
-def _links_in_tiles(shared: DataFrame, component: DataFrame, maps: DataFrame, texts: DataFrame, shingle: int,
-                    percent: int) -> DataFrame | None:
+def _more_links(shared: DataFrame, component: DataFrame, maps: DataFrame, texts: DataFrame, shingle: int,
+                percent: int) -> DataFrame | None:
     """Links between classes that still meet under a key, or None if none can be linked.
 
-    A key's sets are dealt into parts, and each tile holds two of them, so no task needs all.
-    Only sets that have a possible partner there fetch their shingles.
+    The keys' bitmaps tell which sets could be linked. What such chances connect is a
+    group; every set is in one at most, and only there are shingles compared.
     """
-    members = (shared.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("class")))
-    members = work_table(_different_groups(members, "key"), "jaccard-members")
-    parts = (members.join(maps.select("id", "n"), "id").groupBy("key")
-             .agg(F.greatest(F.ceil(F.count("*") / HALF_SETS), F.ceil(F.sum("n") * 8 / HALF_BYTES)).alias("parts")))
-    dealt = (members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), "parts"))
-             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("parts = 1 or other <> part")
-             .select("id", "class", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
-
-    def possible(tile: pa.Table) -> pa.RecordBatch:
-        some = np.zeros(tile.num_rows, bool)
-        for i, others in _by_size(tile.column("n").to_numpy(), tile.column("class").to_numpy(), _numbers(tile.column("value")), percent):
-            some[i] = some[others] = True
-        return pa.RecordBatch.from_arrays([pa.array(tile.column(c).to_numpy()[some]) for c in ("tile", "id", "class")],
-                                          names=["tile", "id", "class"])
-
-    def links(tile: pa.Table) -> pa.RecordBatch:
-        ids = tile.column("id").to_numpy()
-        a, b = np.array(links_of_tile(tile.column("class").to_numpy(), _numbers(tile.column("value")), percent),
-                        np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
-
-    near = work_table(_map_tiles(dealt.join(maps, "id").select("tile", "id", "class", "n", "value"), possible,
-                                 "tile long, id long, class long"), "jaccard-near")
-    near = work_table(_different_groups(near, "tile"), "jaccard-near")
-    if near.isEmpty():
+    with_class = lambda some: some.join(component, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
+    members = with_class(shared)
+    several = (members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("id").alias("all"), F.min("class").alias("least"),
+                                          F.max("class").alias("most")).where("n > 2 and least < most")
+               # Keys that the same sets share are compared once.
+               .groupBy("n", "all").agg(F.min("key").alias("key")))
+    members = work_table(members.join(several.select("key"), "key"), "jaccard-members")
+    chances = _in_tiles(members, maps, maps, lambda tile: chances_of_tile(
+        tile.column("class").to_numpy(), tile.column("n").to_numpy(), _numbers(tile.column("value")), percent))
+    if chances.isEmpty():
         return None
-    sets = _sets(near.select("id").distinct(), texts, shingle)
-    return _map_tiles(near.join(sets, "id").select("tile", "id", "class", "n", "value"), links, "a long, b long")
+    groups = (chances.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(connected_components(chances), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("key")))
+    groups = work_table(with_class(groups), "jaccard-groups")
+    sets = _sets(groups.select("id"), texts, shingle)
+    return _in_tiles(groups, maps, sets, lambda tile: links_of_tile(
+        tile.column("class").to_numpy(), _numbers(tile.column("value")), percent))
 
 
 def jaccard_components(documents: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
@@ -331,7 +339,7 @@ def jaccard_components(documents: DataFrame, shingle: int = 4, percent: int = 85
     pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = work_table(_linked_pairs(pairs, maps, texts, shingle, percent), "jaccard-links")
     component = connected_components(links)
-    more = _links_in_tiles(shared.select("key", "id"), component, maps, texts, shingle, percent)
+    more = _more_links(shared.select("key", "id"), component, maps, texts, shingle, percent)
     if more is not None:
         component = connected_components(links.union(more))
     named = (rows.where("n_shingles > 0").join(component, "id", "left")
