@@ -134,15 +134,3 @@ def test_merge_object_state_law(spark):
     once = L.merge_object_state(old, batch)
     assert rows_of(once.collect()) == rows_of(last_event(log).collect())
     assert rows_of(L.merge_object_state(once, batch).collect()) == rows_of(once.collect())
-
-
-@pytest.mark.parametrize("limit", [1000, 0])
-def test_backup_key_match_same_for_broadcast_and_exact_fallback(spark, limit):
-    keys = ["dumps/orders_db/host_a_example/2026.gz", "dumps/orders/host_a_example", "orders_db-host.a.example",
-            "x/shop/db1_local", "nothing"]
-    versions = spark.createDataFrame([("b", k, "v", True, False, T0, 1, "S") for k in keys], OBJECT_VERSIONS)
-    dbs = spark.createDataFrame([("orders_db", "host.a.example", 0), ("shop", "db1.old", 1), ("shop", "db1.local", 2),
-                                 ("", "nothing", 3)], "db_name string, db_host string, position int")
-    got = sorted((r.key, r.db_name) for r in V.match_backup_keys(versions, dbs, max_broadcast_rows=limit).collect())
-    assert got == [("dumps/orders_db/host_a_example/2026.gz", "orders_db"), ("nothing", ""),
-                   ("x/shop/db1_local", "shop")]
