@@ -44,8 +44,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
               .withColumn("_left", F.sum("source_size").over(everything) * float(share)
                           - F.coalesce(F.sum(limit).over(before), F.lit(0.0)))
               .withColumn("_level", F.col("_left") / F.sum("_weight").over(after)))
-    open_level = F.min(F.when(F.col("_level") < F.col("_ratio"), F.struct("_ratio", "_level"))).over(everything)
-    return (ranked.withColumn("_open", open_level["_level"])
+    # Levels only fall from the first source that isn't limited on, so it has the highest.
+    open_level = F.max(F.when(F.col("_level") < F.col("_ratio"), F.col("_level"))).over(everything)
+    return (ranked.withColumn("_open", open_level)
             .select("_source", "source_size", F.when(F.col("_level") >= F.col("_ratio"), limit)
                     .otherwise(F.least(limit, F.col("_open") * F.col("_weight"))).alias("target")))
 
@@ -97,7 +98,7 @@ def mixed_documents(documents: DataFrame, **options: float) -> DataFrame:
     all taken as often as the one that is taken most.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = (mix_sources(documents, **options).where("taken > 0").select(F.col("row_id").alias("_row_id"), copies.alias("_copies"))
-             .groupBy("_row_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
-    return (documents.withColumn("_row_id", F.xxhash64("doc_id", "text")).join(taken, "_row_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns))
+    taken = (mix_sources(documents, **options).where("taken > 0").select("row_id", copies.alias("copies"))
+             .groupBy("row_id").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
+    return rows.join(taken, "row_id").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
