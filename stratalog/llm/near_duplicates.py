@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stratalog.llm.graph import connected_components
 from stratalog.llm.tables import work_table
+from stratalog.llm.wanted import may_be_wanted, wanted_filter
 from stratalog.llm.words import Words, blocks, hashed_words, mix, window_hashes
 
 #: Signature coordinates that make up one band, and the number of bands.
@@ -188,11 +189,20 @@ def _estimates(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _elements(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """``id`` and the sorted hashes of the shingle multiset of those texts that ``ids`` names."""
+    """``id`` and the sorted hashes of the shingle multiset of those texts that ``ids`` names.
+
+    A filter of the ids picks the texts where they are read, so no text is shuffled.
+    """
+    ids = work_table(ids, "near-wanted")
+    wanted = wanted_filter(ids)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for block in blocks(batch, "text"):
+            keys = batch.column("id").to_numpy()
+            new = [i for i in np.flatnonzero(may_be_wanted(wanted, keys)).tolist()
+                   if not (keys[i] in seen or seen.add(keys[i]))]
+            for block in blocks(batch.take(pa.array(new, pa.int64())), "text"):
                 row, elements = weighted_shingles(hashed_words(block.column("text")), shingle)
                 borders = np.searchsorted(row, np.arange(block.num_rows + 1))
                 # 32 bits an element: two different ones fall together once in billions.
@@ -201,11 +211,11 @@ def _elements(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(parts, pa.binary())],
                                                  names=["id", "elements"])
 
-    return work_table(texts.join(ids, "id", "left_semi").select("id", "text")
-                      .mapInArrow(shingles, "id long, elements binary").dropDuplicates(["id"]), "near-elements")
+    return work_table(texts.select("id", "text").mapInArrow(shingles, "id long, elements binary").join(ids, "id", "left_semi")
+                      .dropDuplicates(["id"]), "near-elements")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
     """Those pairs whose shingle counts have a weighted Jaccard similarity of ``threshold`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +227,6 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float)
                 keep.append(shared >= threshold * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    elements = _elements(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), texts, shingle)
     return (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a")
             .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
@@ -255,8 +264,7 @@ def spanning_links(elements: list[np.ndarray], threshold: float) -> tuple[np.nda
     return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
-def _links_in_blocks(shared: DataFrame, component: DataFrame, texts: DataFrame, shingle: int,
-                     threshold: float) -> DataFrame | None:
+def _links_in_blocks(shared: DataFrame, component: DataFrame, elements: DataFrame, threshold: float) -> DataFrame | None:
     """Links between the classes that meet in a large band, or None if none do.
 
     Every text is compared with all texts of other classes in the band. The band's texts
@@ -272,7 +280,6 @@ def _links_in_blocks(shared: DataFrame, component: DataFrame, texts: DataFrame,
                          "near-mixed")
     if members.isEmpty():
         return None
-    elements = _elements(members.select("id").distinct(), texts, shingle)
 
     def parts(some: Column) -> Column:
         return F.greatest(F.ceil(F.count(F.when(some, 1)) / HALF_TEXTS),
@@ -345,16 +352,20 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, threshold: fl
                              & (F.col("estimate") < threshold + margin))
     best = [F.row_number().over(Window.partitionBy(end).orderBy(F.desc("estimate"), "a", "b")) <= 2 for end in "ab"]
     ranked = work_table(open_pairs.withColumn("_best", best[0] | best[1]), "near-open")
-    links = work_table(sure.union(_similar(ranked.where("_best").select("a", "b"), texts, shingle, threshold)),
+    # All texts that may have to be compared exactly, fetched once.
+    wanted = (ranked.select(F.explode(F.array("a", "b")).alias("id"))
+              .union(shared.where(F.col("n") > FEW_TEXTS).select("id")).distinct())
+    elements = _elements(wanted, texts, shingle)
+    links = work_table(sure.union(_similar(ranked.where("_best").select("a", "b"), elements, threshold)),
                        "near-links")
     component = connected_components(links)
     named = [component.select(F.col("id").alias(end), F.col("component").alias(f"_{end}")) for end in "ab"]
     rest = work_table(ranked.where("not _best").join(named[0], "a", "left").join(named[1], "b", "left")
                       .where("not coalesce(_a, a) <=> coalesce(_b, b)").select("a", "b"), "near-rest")
     if not rest.isEmpty():
-        links = work_table(links.union(_similar(rest, texts, shingle, threshold)), "near-links")
+        links = work_table(links.union(_similar(rest, elements, threshold)), "near-links")
         component = connected_components(links)
-    more = _links_in_blocks(shared, component, texts, shingle, threshold)
+    more = _links_in_blocks(shared, component, elements, threshold)
     if more is not None:
         component = connected_components(links.union(more))
     return _named_classes(documents, component)
@@ -382,6 +393,6 @@ def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     Of rows that repeat id and text, one stays. ``options`` are those of
     :func:`near_duplicate_classes`.
     """
-    first = near_duplicate_classes(documents, **options).where("is_first").select(F.col("row_id").alias("_row_id"))
-    return (documents.withColumn("_row_id", F.xxhash64("doc_id", "text")).join(first, "_row_id", "left_semi")
-            .dropDuplicates(["_row_id"]).select(*documents.columns))
+    first = near_duplicate_classes(documents, **options).where("is_first").select("row_id")
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
+    return rows.join(first, "row_id", "left_semi").dropDuplicates(["row_id"]).select("row.*")
