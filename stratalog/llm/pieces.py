@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ SPACE = "▁"
 #: Longer words are merged one by one with a heap, the others all at once.
 SHORT_WORD = 40
 
+#: Longer words are first cut between characters that no piece joins.
+LONG_RUN = 40
+
 #: Rows decoded at once.
 DECODED_ROWS = 256
 
@@ -28,6 +32,7 @@ DECODED_ROWS = 256
 SLOT_BITS = 20
 
 _NEVER = np.int64(2**62)
+_ALL = 2**64 - 1
 _ID_BITS = 20
 
 
@@ -45,6 +50,8 @@ class PieceModel(NamedTuple):
     merges: np.ndarray
     #: Hash table of the places of pairs in ``pairs``, with the next free slot for those that collide.
     slots: np.ndarray
+    #: Code points ``left << 21 | right`` that stand side by side in some piece, in order.
+    joined: np.ndarray
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -86,7 +93,9 @@ def load_model(path: str) -> PieceModel:
         while slots[slot] != len(merges):
             slot = (slot + 1) % len(slots)
         slots[slot] = i
-    return PieceModel(bytes_of, char_ids.astype(np.int32), byte_ids, pairs, np.array([*merges.values(), _NEVER]), slots)
+    names = [name.replace(SPACE, " ") for name in plain]
+    joined = np.array(sorted({ord(a) << 21 | ord(b) for name in names for a, b in pairwise(name)}), np.int64)
+    return PieceModel(bytes_of, char_ids.astype(np.int32), byte_ids, pairs, np.array([*merges.values(), _NEVER]), slots, joined)
 
 
 def _merges(model: PieceModel, pairs: np.ndarray) -> np.ndarray:
@@ -150,22 +159,33 @@ def merge_words(model: PieceModel, symbols: np.ndarray, keys: np.ndarray,
     return done, sizes
 
 
-def merge_long_word(model: PieceModel, symbols: np.ndarray, key: np.uint64, dropout: float) -> np.ndarray:
-    """Merge one word with an agenda of candidates, in time that grows with its length only."""
-    n = len(symbols)
+def _mixed(x: int) -> int:
+    """:func:`mix` for one number."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _ALL
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _ALL
+    return x ^ (x >> 31)
+
+
+def merge_long_word(model: PieceModel, symbols: np.ndarray, key: int, dropout: float, known: dict[int, int]) -> list[int]:
+    """Merge one word with an agenda of candidates, in time that grows with its length only.
+
+    ``known`` has the merges of ``model`` by pair. Candidates are skipped as in :func:`_offers`.
+    """
+    n, size, least = len(symbols), len(model.pieces), int(dropout * 2.0**53)
     piece, left, right = symbols.tolist(), list(range(-1, n - 1)), list(range(1, n + 1))
+    first = _merges(model, np.where((symbols[:-1] >= 0) & (symbols[1:] >= 0), symbols[:-1] * size + symbols[1:], -2))
     agenda: list[tuple[int, int, int, int, int]] = []
 
-    def offer(first: np.ndarray, second: np.ndarray) -> None:
-        ends = np.array([right[j] for j in second])
-        found = _offers(model, np.array([piece[i] for i in first]), np.array([piece[j] for j in second]),
-                        (first, second, ends), np.full(len(first), key), dropout)
-        for at in np.flatnonzero(found != _NEVER):
-            value = int(found[at])
-            heapq.heappush(agenda, (value >> _ID_BITS, int(first[at]), int(second[at]), int(ends[at]),
-                                    value & ((1 << _ID_BITS) - 1)))
+    def offer(value: int, i: int, j: int, end: int) -> tuple[int, int, int, int, int] | None:
+        if least and _mixed(key ^ _mixed(i << 42 ^ j << 21 ^ end)) >> 11 < least:
+            return None
+        return value >> _ID_BITS, i, j, end, value & ((1 << _ID_BITS) - 1)
 
-    offer(np.arange(n - 1), np.arange(1, n))
+    for i in np.flatnonzero(first != _NEVER).tolist():
+        one = offer(int(first[i]), i, i + 1, i + 2)
+        if one:
+            agenda.append(one)
+    heapq.heapify(agenda)
     while agenda:
         _, i, j, end, merged = heapq.heappop(agenda)
         if right[i] != j or right[j] != end:
@@ -173,13 +193,16 @@ def merge_long_word(model: PieceModel, symbols: np.ndarray, key: np.uint64, drop
         piece[i], right[i], right[j] = merged, end, -1
         if end < n:
             left[end] = i
-        pairs = [pair for pair in ((left[i], i), (i, end)) if pair[0] >= 0 and pair[1] < n]
-        if pairs:
-            offer(*np.array(pairs).T)
+        for a, b in ((left[i], i), (i, end)):
+            if a >= 0 and b < n:
+                value = known.get(piece[a] * size + piece[b]) if piece[a] >= 0 and piece[b] >= 0 else None
+                one = value and offer(value, a, b, right[b])
+                if one:
+                    heapq.heappush(agenda, one)
     kept = [0]
     while right[kept[-1]] < n:
         kept.append(right[kept[-1]])
-    return np.array([piece[i] for i in kept], np.int64)
+    return [piece[i] for i in kept]
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -206,12 +229,22 @@ def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: in
     new[first[:-1][filled]] = True
     start = np.flatnonzero(new)
     length = np.diff(np.append(start, len(codes)))
+    if (length > LONG_RUN).any():
+        # No merge can reach across two characters that no piece joins.
+        inside = np.flatnonzero(np.repeat(length > LONG_RUN, length) & ~new)
+        pairs = codes[inside - 1] << 21 | codes[inside]
+        near = model.joined[np.minimum(np.searchsorted(model.joined, pairs), len(model.joined) - 1)]
+        new[inside[near != pairs]] = True
+        start = np.flatnonzero(new)
+        length = np.diff(np.append(start, len(codes)))
     text = np.searchsorted(first, start, side="right") - 1
     number = np.arange(len(start)) - np.searchsorted(start, first)[text]
     place = mix(keys[text] + mix(number.astype(np.uint64) + np.uint64(seed))) if dropout > 0 else np.zeros(1, np.uint64)
     word_keys = segment_hashes(codes.astype(np.uint64), start, start + length) ^ mix(place + mix(np.uint64([seed])))
     _, example, word = np.unique(word_keys, return_index=True, return_inverse=True)
 
+    known = dict(zip(model.pairs.tolist(), model.merges.tolist(), strict=True)) if (length > SHORT_WORD).any() else {}
+    known.pop(-1, None)
     # Every word in its place; without dropout, every different word once.
     sizes, parts, owners = np.ones(len(example), np.int64), [], []
     for n in np.unique(length[example]):
@@ -223,7 +256,7 @@ def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: in
             owners.append(same)
         else:
             for i, line in zip(same, own, strict=True):
-                parts.append(merge_long_word(model, line, word_keys[example[i]], dropout))
+                parts.append(np.array(merge_long_word(model, line, int(word_keys[example[i]]), dropout, known), np.int64))
                 sizes[i] = len(parts[-1])
                 owners.append(np.array([i]))
     owners = np.concatenate(owners) if owners else np.zeros(0, np.int64)

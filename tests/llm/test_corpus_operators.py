@@ -183,7 +183,7 @@ def test_a_frequent_word_keeps_getting_new_pieces():
             slot = (slot + 1) % len(slots)
         slots[slot] = i
     model = pieces.PieceModel([b"a" * i for i in range(size)], chars, np.zeros(256, np.int64), pairs,
-                              np.array([*merges.values(), 2**62]), slots)
+                              np.array([*merges.values(), 2**62]), slots, np.array([ord("a") << 21 | ord("a")]))
     column = pa.array(["a" * longest] * 2000)
     found = pieces.encode_texts(model, column, np.arange(2000, dtype=np.uint64), seed=1, dropout=0.3).to_pylist()
     assert all(sum(ids) == longest for ids in found) and len(set(map(tuple, found))) > 16
