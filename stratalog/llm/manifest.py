@@ -63,21 +63,21 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
             .drop("_number", "_task", "_shift"))
 
 
-def _levels(leaves: list[str], is_whole: bool) -> list[list[str]]:
+def _levels(leaves: list[str], is_whole: bool, height: int) -> list[list[str]]:
     """The nodes of every level of a part, from its leaves up to its single top node.
 
-    A part of a larger tree always climbs ``PART_LEVELS`` levels, a whole tree only to its root.
+    A part of a larger tree always climbs ``height`` levels, a whole tree only to its root.
     """
     levels = [leaves]
-    while len(levels[-1]) > 1 if is_whole else len(levels) <= PART_LEVELS:
+    while len(levels[-1]) > 1 if is_whole else len(levels) <= height:
         nodes = levels[-1]
         levels.append([_hash("".join(nodes[i:i + FANOUT])) for i in range(0, len(nodes), FANOUT)])
     return levels
 
 
-def _in_order(part: pa.Table) -> tuple[pa.Table, list[list[str]]]:
+def _in_order(part: pa.Table, height: int) -> tuple[pa.Table, list[list[str]]]:
     part = part.sort_by("_place")
-    return part, _levels(part.column("_leaf").to_pylist(), part.column("_rows")[0].as_py() <= FANOUT**PART_LEVELS)
+    return part, _levels(part.column("_leaf").to_pylist(), part.column("_rows")[0].as_py() <= FANOUT**height, height)
 
 
 def _exchange(parts: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def _climbed(parts: DataFrame) -> DataFrame:
     return parts
 
 
-def merkle_proofs(leaves: DataFrame, source: str = "source", order: Sequence[str] = ("doc_id",)) -> DataFrame:
+def merkle_proofs(leaves: DataFrame, source: str = "source", order: Sequence[str] = ("doc_id",),
+                  part_levels: int = PART_LEVELS) -> DataFrame:
     """Build the hash tree of a dataset and give every row its proof.
 
     ``leaves`` has a column ``leaf``, the hash of each row (see :func:`row_hash`). The leaves
@@ -126,7 +127,7 @@ def merkle_proofs(leaves: DataFrame, source: str = "source", order: Sequence[str
     ``subroot``. The subroots, by source (null first, then by UTF-8 bytes), form one more
     tree with the ``root`` of the dataset.
 
-    A source is cut into aligned parts of 4096 rows, each of which builds its own subtree. The
+    A source is cut into aligned parts of ``FANOUT ** part_levels`` rows, each of which builds its own subtree. The
     parts then exchange their top nodes in rounds, a butterfly: in each one, 16 aligned groups
     of parts swap nodes, and all hash the common parent, so every part gathers the upper
     steps of its rows' proofs on the way up.
@@ -144,16 +145,16 @@ def merkle_proofs(leaves: DataFrame, source: str = "source", order: Sequence[str
         F.monotonically_increasing_id().alias("_tie"), F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row")),
         "manifest-leaves")
     placed = (numbered(rows, "_source", *keys, "_leaf", "_tie")
-              .select("_source", F.floor(F.col("_place") / FANOUT**PART_LEVELS).alias("_part"), "_place", "_rows", "_leaf", "_row"))
+              .select("_source", F.floor(F.col("_place") / FANOUT**part_levels).alias("_part"), "_place", "_rows", "_leaf", "_row"))
 
     def top_node(part: pa.Table) -> pa.Table:
-        part, levels = _in_order(part)
+        part, levels = _in_order(part, part_levels)
         return pa.table({"source_key": part.column("_source")[:1], "part": part.column("_part")[:1],
                          "rows": part.column("_rows")[:1], "hash": pa.array(levels[-1])})
 
     tops = work_table(placed.groupBy("_source", "_part").applyInArrow(
         top_node, "source_key string, part long, rows long, hash string"), "manifest-tops")
-    n_parts = F.ceil(F.col("rows") / FANOUT**PART_LEVELS)
+    n_parts = F.ceil(F.col("rows") / FANOUT**part_levels)
     parts = _climbed(tops.select("source_key", "part", F.col("source_key").alias("tree"), F.col("part").alias("node"),
                                  n_parts.alias("nodes"), F.lit(0).cast("long").alias("member"),
                                  F.lit(1).cast("long").alias("members"), "hash", F.lit(None).cast("string").alias("subroot"),
@@ -164,7 +165,7 @@ def merkle_proofs(leaves: DataFrame, source: str = "source", order: Sequence[str
         "hash", F.col("hash").alias("subroot"), "proof"))
 
     def prove(part: pa.Table, upper: pa.Table) -> pa.Table:
-        part, levels = _in_order(part)
+        part, levels = _in_order(part, part_levels)
         runs = [["".join(nodes[i:i + FANOUT]) for i in range(0, len(nodes), FANOUT)] for nodes in levels[:-1]]
         above = upper.column("proof")[0].as_py()
         left, right = [], []
