@@ -178,5 +178,8 @@ def keep_known_languages(documents: DataFrame, min_score: float = 0.2) -> DataFr
     Texts without a letter and those with a score below ``min_score`` go: they resemble no
     language's profile. A wrong label keeps its document. All columns are kept.
     """
-    judged = identify_languages(documents, learn_profiles(documents))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(*documents.columns)
+    # Numbered names keep columns that are called like the prediction's.
+    names = {c: c if c == "text" else f"c{i}" for i, c in enumerate(documents.columns)}
+    judged = identify_languages(documents.withColumnsRenamed(names), learn_profiles(documents))
+    return (judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score))
+            .drop("lang_pred", "lang_score").withColumnsRenamed({new: old for old, new in names.items()}))

@@ -263,3 +263,19 @@ def test_phrases_are_the_shortest_new_pieces():
                 expected.append(end)
                 start = end
         assert fingerprints.phrase_ends(text, set()) == expected
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    """Made-up documents whose extra columns have names that the operators use."""
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    rows = [(i, text("abcde") + (f" mail a{i}@b.example" if i < 5 else ""), "aa", f"s{i % 2}", "mine", i, -i, f"r{i}") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, lang_pred string, _row_id long, "
+                                        "n_chars long, `row` string")
+    extra = sorted((r[0], *r[4:6], r[7]) for r in rows)
+    for stage in (language.keep_known_languages, near_duplicates.drop_near_duplicates, personal_data.redact_personal_data):
+        kept = stage(table)
+        assert kept.columns == table.columns
+        assert sorted(kept.select("doc_id", "lang_pred", "_row_id", "row").collect()) == extra
+    mixed = mixing.mixed_documents(table)
+    assert mixed.columns == table.columns and set(mixed.select("doc_id", "lang_pred", "_row_id", "row").collect()) <= set(extra)
