@@ -142,13 +142,13 @@ def latest_snapshot_indices(inventory: DataFrame, name: str | None = None, skip_
 SUPPORTED_RESTORE_TYPES = ("S3", "DynamoDB", "EFS")
 
 
-def pick_recovery_points(inventory: DataFrame, mapping: DataFrame, vault: str) -> DataFrame:
+def chosen_recovery_points(inventory: DataFrame, mapping: DataFrame, vault: str) -> DataFrame:
     """A completed recovery point in ``vault`` for each source resource of ``mapping``.
 
     ``mapping`` has ``source_resource, dst_resource, position``; a repeated source
     keeps its last row. The newest point wins, ties by smallest ARN. ``status`` is
     ``no_recovery_point``, ``unsupported_type`` or ``ok``; the key ARN is given
-    only for encrypted points.
+    only for encrypted points, which ``is_encrypted`` tells.
     """
     last = F.max(F.struct(F.col("position").alias("p"), F.col("dst_resource").alias("d")))
     targets = mapping.groupBy("source_resource").agg(last.alias("_l")).select(
@@ -159,12 +159,13 @@ def pick_recovery_points(inventory: DataFrame, mapping: DataFrame, vault: str) -
                       F.col("arn"), F.col("cfg.resource_type").alias("resource_type"),
                       F.col("cfg.role_arn").alias("role_arn"),
                       F.when(F.col("cfg.is_encrypted"), F.col("cfg.key_arn")).alias("key_arn"),
+                      F.coalesce("cfg.is_encrypted", F.lit(False)).alias("is_encrypted"),
                       parse_utc_seconds(F.col("cfg.created")).alias("created")))
     # Newest first, then smallest ARN, as one min over (-created, arn); a point
     # without a creation time sorts after every dated one.
     age = F.coalesce(-F.unix_micros("created"), F.lit(2**63 - 1))
     chosen = points.groupBy("source_resource").agg(
-        F.min(F.struct(age.alias("age"), "arn", "resource_type", "role_arn", "key_arn")).alias("_p"))
+        F.min(F.struct(age.alias("age"), "arn", "resource_type", "role_arn", "key_arn", "is_encrypted")).alias("_p"))
     picked = targets.join(chosen, "source_resource", "left")
     status = (F.when(F.col("_p").isNull(), F.lit("no_recovery_point"))
               .when(~F.coalesce(F.col("_p.resource_type").isin(list(SUPPORTED_RESTORE_TYPES)), F.lit(False)),
@@ -174,4 +175,35 @@ def pick_recovery_points(inventory: DataFrame, mapping: DataFrame, vault: str) -
                          F.col("_p.arn").alias("recovery_point_arn"),
                          F.col("_p.resource_type").alias("resource_type"),
                          F.col("_p.role_arn").alias("role_arn"), F.col("_p.key_arn").alias("key_arn"),
-                         status.alias("status"))
+                         status.alias("status"), F.col("_p.is_encrypted").alias("is_encrypted"))
+
+
+def pick_recovery_points(inventory: DataFrame, mapping: DataFrame, vault: str) -> DataFrame:
+    """The points of :func:`chosen_recovery_points` without the encryption flag."""
+    return chosen_recovery_points(inventory, mapping, vault).drop("is_encrypted")
+
+
+def restore_request_options(points: DataFrame, keys: DataFrame) -> DataFrame:
+    """Options of the restore request of every usable point, one row an option.
+
+    ``points`` comes from :func:`chosen_recovery_points`; ``keys`` lists ``key_arn`` and
+    ``key_manager``. An encrypted point's key is named only if the customer manages it;
+    the service finds its own keys. What each type of resource needs is stated below.
+    Returns ``source_resource, recovery_point_arn, role_arn, option, value``.
+    """
+    own_keys = keys.filter(F.col("key_manager") == "CUSTOMER").select("key_arn", F.col("key_arn").alias("_key")).distinct()
+    usable = points.filter(F.col("status") == "ok").join(own_keys, "key_arn", "left")
+    destination, key, encrypted = F.col("dst_resource"), F.col("_key"), F.col("is_encrypted").cast("string")
+    by_type = {
+        "DynamoDB": {"targetTableName": destination, "kmsMasterKeyArn": key,
+                     "encryptionType": F.when(F.col("is_encrypted"), "KMS").otherwise("Default")},
+        "EFS": {"newFileSystem": F.lit("false"), "file-system-id": destination, "Encrypted": encrypted, "KmsKeyId": key},
+        "S3": {"DestinationBucketName": destination, "NewBucket": F.lit("false"), "CreationToken": F.lit("bucket-restore"),
+               "Encrypted": encrypted, "KMSKey": key,
+               "EncryptionType": F.when(F.col("is_encrypted"), F.when(key.isNotNull(), "SSE-KMS").otherwise("SSE-S3"))},
+    }
+    options = F.coalesce(*[F.when(F.col("resource_type") == kind, F.array(*[
+        F.struct(F.lit(name).alias("option"), value.alias("value")) for name, value in found.items()]))
+        for kind, found in by_type.items()])
+    return (usable.withColumn("o", F.explode(options)).filter("o.value is not null")
+            .select("source_resource", "recovery_point_arn", "role_arn", "o.option", "o.value"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +86,36 @@ def _rows_at_latest_second(log: DataFrame, at=None) -> DataFrame:
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*scoped.columns))
 
 
+def needed_after(log: DataFrame, cutoff) -> DataFrame:
+    """The log without rows that no recovery to ``cutoff`` or later needs.
+
+    Kept are all rows after the cutoff and, for each object, those of its latest second at
+    or before it, ties and repeats included. So states, plans and reports for any point from
+    the cutoff on are the same as on the whole log.
+    """
+    return log.filter(F.col("eventtime") > _at(cutoff)).unionByName(_rows_at_latest_second(log, cutoff))
+
+
+def scope_prefixes(log: DataFrame, scopes: Sequence[tuple[str, str]] | None) -> DataFrame:
+    """Log rows in scope, with the longest ``prefix`` that their key starts with.
+
+    ``scopes`` lists pairs of a bucket and a key prefix. Without it every row is in scope and
+    the prefix is the key's first folder (up to its first ``/``, or empty). A list is a filter
+    on each row, so the scan drops other buckets, and overlapping prefixes repeat no row.
+    """
+    if scopes is None:
+        return log.withColumn("prefix", F.substring("key", F.lit(1), F.locate("/", F.col("key"))))
+    by_bucket: dict[str, set[str]] = {}
+    for bucket, prefix in scopes:
+        by_bucket.setdefault(bucket, set()).add(prefix)
+    prefix = F.lit(None).cast("string")
+    for bucket, own in by_bucket.items():
+        longest = F.array(*[F.lit(p) for p in sorted(own, key=len, reverse=True)])
+        prefix = F.when(F.col("bucketname") == bucket,
+                        F.get(F.filter(longest, lambda p: F.col("key").startswith(p)), F.lit(0))).otherwise(prefix)
+    return log.filter(F.col("bucketname").isin(list(by_bucket))).withColumn("prefix", prefix).filter("prefix is not null")
+
+
 def state_as_of(log: DataFrame, at) -> DataFrame:
     """Per object, every event at its latest eventtime <= T; ties and repeats kept."""
     return _rows_at_latest_second(log.select(*LOG_COLUMNS), at)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions import percent_decode, sequencer_order
+from stratalog.functions import percent_decode, sequencer_order, version_text
 from stratalog.operators.recovery import CREATED, DELETED, OBJECT
 
 
@@ -142,38 +142,120 @@ def undelete_summary(plan: DataFrame) -> DataFrame:
                                           F.count_distinct("key").alias("objects"))
 
 
+#: Lengths of the pieces by which names are looked up in keys.
+PIECE_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16)
+
+
+def latest_control(dbs: DataFrame) -> DataFrame:
+    """``db_name, db_host`` of each name's last row by ``position``."""
+    last = F.max(F.struct(F.col("position").alias("p"), F.col("db_host").alias("h")))
+    return dbs.groupBy("db_name").agg(last.alias("_l")).select("db_name", F.col("_l.h").alias("db_host"))
+
+
+def names_in_keys(keys: DataFrame, control: DataFrame) -> DataFrame:
+    """Rows of ``keys`` whose ``key`` names a database and its host, with ``db_name, db_host`` added.
+
+    A key matches when it contains the name and the host with every ``.`` replaced by ``_``
+    (case-sensitive). An empty name or host is in every key, a null one in none.
+
+    Every database is looked up by one piece of its name or host: the one that fewest others
+    have. Keys are cut into pieces of the lengths in use and joined by them, so the work
+    follows the number of keys, not keys times databases, and only what is found is searched
+    for the whole name and host. A short list is sent to the keys, which then aren't shuffled.
+    """
+    control = (control.withColumn("_host", F.replace("db_host", F.lit("."), F.lit("_")))
+               .filter(F.col("db_name").isNotNull() & F.col("_host").isNotNull()))
+    named = control.filter((F.col("db_name") != "") | (F.col("_host") != ""))
+    longest = F.greatest(F.length("db_name"), F.length("_host"))
+    size = F.array_max(F.filter(F.array(*map(F.lit, PIECE_LENGTHS)), lambda n: n <= longest))
+    pieces = (named.withColumn("_size", size).withColumn("_text", F.explode(F.array("db_name", "_host")))
+              .filter(F.length("_text") >= F.col("_size"))
+              .select("db_name", "db_host", "_host", "_size", F.explode(_pieces("_text", F.col("_size"))).alias("_piece")))
+    used = pieces.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    index = (pieces.join(used, "_piece").groupBy("db_name", "db_host", "_host")
+             .agg(F.min(F.struct("_n", "_piece", "_size")).alias("_p")).select("db_name", "db_host", "_host", "_p._piece", "_p._size"))
+    sizes = sorted(r[0] for r in named.select(size).distinct().collect())  # eight at most
+    cut = F.flatten(F.array(*[_pieces("key", F.lit(n)) for n in sizes])) if sizes else F.array().cast("array<string>")
+    found = (keys.withColumn("_piece", F.explode(cut)).join(index, "_piece")
+             .filter(F.col("key").contains(F.col("db_name")) & F.col("key").contains(F.col("_host"))))
+    columns = [*keys.columns, "db_name", "db_host"]
+    # Names are unique, so this is one row at most.
+    if not control.filter((F.col("db_name") == "") & (F.col("_host") == "")).isEmpty():
+        found = found.select(*columns).unionByName(keys.withColumn("db_name", F.lit("")).withColumn("db_host", F.lit("")))
+    return found.select(*columns).distinct()
+
+
+def _pieces(text: str, size: Column) -> Column:
+    """All pieces of ``size`` characters of a text, none if it is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.when(F.length(text) >= size, F.transform(starts, lambda i: F.substring(F.col(text), i, size))).otherwise(
+        F.array().cast("array<string>"))
+
+
 def match_backup_keys(versions: DataFrame, dbs: DataFrame) -> DataFrame:
-    """Listing objects whose decoded key names a database and its host.
+    """Listing objects whose decoded key names a database and its host (see :func:`names_in_keys`).
 
     ``dbs`` holds ``db_name, db_host`` and a ``position`` giving list order; a
-    repeated name keeps its last row. A key matches when it contains the name and
-    the host with every ``.`` replaced by ``_`` (case-sensitive). An empty name is in
-    every key; a null name or host is in none.
+    repeated name keeps its last row.
+    """
+    return names_in_keys(decode_keys(versions).select(*OBJECT), latest_control(dbs))
+
+
+def database_restore_plan(dumps: DataFrame, dbs: DataFrame) -> DataFrame:
+    """The newest dump of every database of a control list, or that it has none.
 
-    Keys are cut into pieces as long as the shortest name. A piece that starts a name
-    is found by an equi-join, whatever the length of the list, and only those keys are
-    searched for the whole name and the host.
+    ``dumps`` has ``key, size, last_modified``; only keys that end in ``.tar.gz`` are dumps.
+    A dump belongs to the longest database name that its key holds together with the
+    database's host, so a dump of ``orders_old`` is none of ``orders``. Ties of the newest
+    go to the greatest key. Returns ``db_name, db_host, status, dumps, dump_key, size,
+    last_modified``.
     """
-    last = F.max(F.struct(F.col("position").alias("p"), F.col("db_host").alias("h")))
-    control = (dbs.groupBy("db_name").agg(last.alias("_l"))
-               .select("db_name", F.col("_l.h").alias("db_host"))
-               .withColumn("_host_token", F.replace(F.col("db_host"), F.lit("."), F.lit("_"))))
-    keys = decode_keys(versions).select(*OBJECT).distinct()
-    named = control.filter(F.col("db_name") != "")
-    size = named.agg(F.min(F.length("db_name"))).first()[0] or 1
-    starts = F.sequence(F.lit(1), F.length("key") - (size - 1))
-    pieces = (keys.filter(F.length("key") >= size)
-              .select(*OBJECT, F.explode(F.array_distinct(F.transform(
-                  starts, lambda i: F.substring(F.col("key"), i, F.lit(size))))).alias("_piece")))
-    found = (pieces.join(named.withColumn("_piece", F.substring("db_name", 1, size)), "_piece")
-             .filter(F.col("key").contains(F.col("db_name"))))
-    columns = ["bucketname", "key", "db_name", "db_host", "_host_token"]
-    found = found.select(*columns)
-    unnamed = control.filter(F.col("db_name") == "").first()  # repeated names were reduced to one row
-    if unnamed is not None:
-        host, token = (F.lit(unnamed[c]).cast("string").alias(c) for c in ("db_host", "_host_token"))
-        found = found.unionByName(keys.select(*OBJECT, F.lit("").alias("db_name"), host, token))
-    return found.filter(F.col("key").contains(F.col("_host_token"))).drop("_host_token").distinct()
+    control = latest_control(dbs)
+    found = names_in_keys(dumps.filter(F.col("key").endswith(".tar.gz")).select("key", "size", "last_modified"), control)
+    longest = F.max(F.length("db_name")).over(Window.partitionBy("key"))
+    own = found.withColumn("_longest", longest).filter(F.length("db_name") == F.col("_longest"))
+    newest = own.groupBy("db_name").agg(F.count(F.lit(1)).alias("dumps"), F.max(F.struct("last_modified", "key", "size")).alias("_d"))
+    return control.join(newest, "db_name", "left").select(
+        "db_name", "db_host", F.when(F.col("_d").isNull(), "no_dump").otherwise("ok").alias("status"),
+        F.coalesce("dumps", F.lit(0)).alias("dumps"), F.col("_d.key").alias("dump_key"), "_d.size", "_d.last_modified")
+
+
+def log_listing_reconciliation(log: DataFrame, versions: DataFrame) -> DataFrame:
+    """Objects whose current version differs between the change log and the version listing.
+
+    The log's version is that of the object's last creation or deletion (by time, sequencer,
+    version text, a deletion last), the listing's that of :func:`latest_version`; a deleted
+    or unknown object has none. Both sides are reduced to one row an object before they meet.
+    """
+    last = F.max(F.struct("eventtime", sequencer_order("sequencer").alias("q"), version_text("version").alias("v"),
+                          (F.col("eventname") == DELETED).alias("d")))
+    logged = (log.filter(F.col("eventname").isin(CREATED, DELETED)).groupBy(*OBJECT).agg(last.alias("e"))
+              .select(*OBJECT, F.when(~F.col("e.d"), F.col("e.v")).alias("log_version")))
+    listed = latest_version(versions).select(*OBJECT, F.when(~F.col("is_delete_marker"), F.col("version")).alias("listing_version"))
+    status = (F.when(F.col("listing_version").isNull(), "only_in_log").when(F.col("log_version").isNull(), "only_in_listing")
+              .otherwise("other_version"))
+    return (logged.join(listed, OBJECT, "full").filter(~F.col("log_version").eqNullSafe(F.col("listing_version")))
+            .select(*OBJECT, "log_version", "listing_version", status.alias("status")))
+
+
+def missed_events(versions: DataFrame, log: DataFrame) -> DataFrame:
+    """An event for every listed version or delete marker that the log has no event for.
+
+    Each listing row stands for a creation or deletion of its version. The version ``null``
+    of unversioned buckets is used again and again, so there the second must agree as well.
+    The search is keyed on object and version, so an object with very many versions spreads
+    over many tasks. With these events added to the log nothing is missing any more.
+    """
+    time = F.when(F.col("version") == "null", F.unix_micros("eventtime")).otherwise(F.lit(-(2**63)))
+    change = [*OBJECT, "version", "eventname"]
+    listed = decode_keys(versions).select(
+        *OBJECT, version_text("version").alias("version"),
+        F.when(F.col("is_delete_marker"), DELETED).otherwise(CREATED).alias("eventname"),
+        F.date_trunc("second", "last_modified").alias("eventtime")).distinct()
+    logged = log.select(*OBJECT, version_text("version").alias("version"), "eventname", "eventtime")
+    logged = logged.filter(F.col("eventname").isin(CREATED, DELETED)).select(*change, time.alias("_time")).distinct()
+    return (listed.withColumn("_time", time).join(logged, [*change, "_time"], "left_anti")
+            .select(*change, "eventtime", F.lit(None).cast("string").alias("sourceipaddress")))
 
 
 def noncurrent_version_storage(versions: DataFrame) -> DataFrame:

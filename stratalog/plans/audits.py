@@ -12,7 +12,7 @@ from stratalog.operators import compute_audits as PA
 from stratalog.operators import config_audits as GA
 from stratalog.operators.inventory import resources_of_type
 from stratalog.session import new_output_dir
-from stratalog.sources.tables import read_table, rebalance
+from stratalog.sources.tables import read_table, rebalance, work_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -108,6 +108,20 @@ def pick_recovery_points(spark: SparkSession, tables_dir: str, vault: str = "dai
     return GA.pick_recovery_points(inv, mapping, vault)
 
 
+def backup_restore_requests(spark: SparkSession, tables_dir: str, vault: str = "default", out_dir: str | None = None) -> DataFrame:
+    """Options of the restore request of every resource in the control list ``restore_targets``.
+
+    Resources without a usable recovery point are written as a report with their status.
+    Nothing is restored: a tool that starts restores reads the options.
+    """
+    out = (out_dir or new_output_dir(spark, "restore-requests")).rstrip("/")
+    targets = _t(spark, tables_dir, "restore_targets").withColumnRenamed("line_no", "position")
+    points = work_table(GA.chosen_recovery_points(_t(spark, tables_dir, "inventory"), targets, vault), "recovery-points")
+    (points.filter(F.col("status") != "ok").select("source_resource", "dst_resource", "recovery_point_arn", "status")
+     .write.parquet(f"{out}/unusable"))
+    return GA.restore_request_options(points, _t(spark, tables_dir, "encryption_keys"))
+
+
 def snapshot_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineage and existence flags of every disk snapshot."""
     return PA.snapshot_lineage(_t(spark, tables_dir, "disk_snapshots"), _t(spark, tables_dir, "disk_volumes"),

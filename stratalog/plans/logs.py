@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalog.operators import history as H
 from stratalog.operators import logs as L
 from stratalog.operators import versions as V
-from stratalog.operators.recovery import last_event, recovery_point
+from stratalog.operators.recovery import last_event, needed_after, recovery_point
 from stratalog.plans.recovery import DEFAULT_POINT
 from stratalog.schemas import OBJECT_EVENTS
 from stratalog.session import new_output_dir
@@ -108,3 +109,41 @@ def seed_log_from_listing(spark: SparkSession, tables_dir: str, append_to: str |
     seeds = work_table(seeds, "seed-work")
     seeds.write.mode("append").parquet(target)
     return seeds
+
+
+def missed_event_backfill(spark: SparkSession, tables_dir: str, append_to: str | None = None) -> DataFrame:
+    """Events for every listed version or delete marker that the log missed, appended to a log table.
+
+    Recovery takes an object without an event at the recovery point for a new one and would
+    delete it; with these events it knows better. ``append_to`` is the log table (Parquet) to
+    append to; by default the events go to a new table in the session's output folder.
+    """
+    events = work_table(V.missed_events(read_table(spark, tables_dir, "object_versions"), _log(spark, tables_dir)), "missed-events")
+    rows = events.select(*[F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in OBJECT_EVENTS.fields])
+    rows.write.mode("append").parquet(append_to or new_output_dir(spark, "backfilled-log"))
+    return events
+
+
+def trim_event_log(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_POINT, out_dir: str | None = None) -> DataFrame:
+    """Write the log without the rows that no recovery to ``cutoff`` or later needs, by bucket; return it read back."""
+    out = (out_dir or new_output_dir(spark, "trimmed")).rstrip("/")
+    rebalance(needed_after(_log(spark, tables_dir), cutoff), "bucketname").write.partitionBy("bucketname").parquet(f"{out}/log")
+    return spark.read.schema(OBJECT_EVENTS).parquet(f"{out}/log").select(*OBJECT_EVENTS.fieldNames())
+
+
+def object_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table of when each version was its object's current one, and return it.
+
+    The state of all objects at any time is then one filter: ``valid_from <= t`` and
+    ``valid_to`` null or after ``t``. The table is partitioned by bucket.
+    """
+    out = (out_dir or new_output_dir(spark, "history")).rstrip("/")
+    history = H.object_version_history(_log(spark, tables_dir))
+    rebalance(history, "bucketname").write.partitionBy("bucketname").parquet(f"{out}/history")
+    return spark.read.schema(history.schema).parquet(f"{out}/history").select(*history.columns)
+
+
+def deletion_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Runs of deletions by one source address, to date an incident and choose the time to recover to."""
+    return H.deletion_bursts(_log(spark, tables_dir), gap_seconds)

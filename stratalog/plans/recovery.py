@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalog.operators import history as H
 from stratalog.operators import recovery as R
 from stratalog.operators import versions as V
 from stratalog.session import new_output_dir
@@ -92,12 +95,16 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     a conflict report with header. Returns the plan ``bucketname, key, action,
     version`` read from its work table.
     """
+    log = R.scope_buckets(_log(spark, tables_dir), include, exclude, prefixes)
+    return _recover(log, at, skip_deletes, on_conflict, (out_dir or new_output_dir(spark, "recovery")).rstrip("/"))
+
+
+def _recover(log: DataFrame, at: str, skip_deletes: bool, on_conflict: str, out: str) -> DataFrame:
+    """Plan the recovery of the objects in ``log`` and write manifests and the conflict report to ``out``."""
     R.recovery_point(at)
     if on_conflict not in ("report", "error"):
         raise ValueError("on_conflict is 'report' or 'error'")
-    out = (out_dir or new_output_dir(spark, "recovery")).rstrip("/")
-    log = _log(spark, tables_dir)
-    states = _kept(R.recovery_states(log, at, include, exclude, prefixes, _kept))
+    states = _kept(R.recovery_states(log, at, keep=_kept))
     plan = _kept(R.plan_from_states(states, skip_deletes))
     if on_conflict == "error" and not plan.filter(F.col("action") == "conflict").isEmpty():
         raise RecoveryConflictError(f"objects with ambiguous state at {at}; see on_conflict='report'")
@@ -109,6 +116,42 @@ def point_in_time_recovery(spark: SparkSession, tables_dir: str, at: str = DEFAU
     return plan
 
 
+def recovery_plan_by_prefix(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
+                            scopes: Sequence[tuple[str, str]] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Recover only parts of buckets: the plan for keys under given ``(bucket, prefix)`` pairs.
+
+    Each object gets the action it has in a full recovery, whatever else is in scope, and the
+    longest prefix it falls under. Without ``scopes`` the whole log is planned by first folder,
+    for a review of what a full recovery would do where. Manifests and the conflict report are
+    written as by :func:`point_in_time_recovery`.
+    """
+    log = R.scope_prefixes(_log(spark, tables_dir), scopes)
+    plan = _recover(log, at, False, "report", (out_dir or new_output_dir(spark, "recovery")).rstrip("/"))
+    return R.scope_prefixes(plan, scopes).select("bucketname", "prefix", "key", "action", "version")
+
+
+def undo_source_changes(spark: SparkSession, tables_dir: str, since: str = "2026-03-15T00:00:00Z",
+                        sources: Sequence[str] = (), source_prefix: str | None = "10.20.30.",
+                        out_dir: str | None = None) -> DataFrame:
+    """Undo what a compromised client changed since a time, and keep everyone else's changes.
+
+    The client is known by its source addresses: those in ``sources`` and those that start with
+    ``source_prefix``. Writes restore and delete manifests like a recovery; versions that the
+    client overwrote for good are in the plan as ``lost``. Returns ``bucketname, key, action,
+    version``.
+    """
+    out = (out_dir or new_output_dir(spark, "undo")).rstrip("/")
+    plan = _kept(H.undo_source_changes(_log(spark, tables_dir), since, sources, source_prefix))
+    for action in ("restore", "delete"):
+        M.write_manifests(plan, f"{out}/manifests", action)
+    return plan
+
+
+def recovery_impact_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a recovery to each full hour of the log would restore, delete or leave in conflict."""
+    return H.recovery_impact_timeline(_log(spark, tables_dir))
+
+
 def write_manifests(spark: SparkSession, tables_dir: str, at: str = DEFAULT_POINT,
                         out_dir: str | None = None) -> DataFrame:
     """Run recovery in report mode and return what reading its manifests back yields."""

@@ -126,6 +126,17 @@ def match_backup_keys(spark: SparkSession, tables_dir: str, dbs=DEFAULT_DUMP_CON
     return V.match_backup_keys(_versions(spark, tables_dir), control)
 
 
+def database_restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest dump of each database to restore, and which databases have none."""
+    hosts = read_table(spark, tables_dir, "database_hosts").withColumnRenamed("line_no", "position")
+    return V.database_restore_plan(read_table(spark, tables_dir, "database_dumps"), hosts)
+
+
+def log_listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose current version differs between the change log and the listing, to check before a recovery."""
+    return V.log_listing_reconciliation(read_table(spark, tables_dir, "object_events"), _versions(spark, tables_dir))
+
+
 def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole log as notification JSON lines and read it back."""
     out = (out_dir or new_output_dir(spark, "event-json")).rstrip("/")

@@ -48,6 +48,10 @@ DISTRIBUTIONS = _s(("id", S), ("account_id", S), ("aliases", ArrayType(S)),
                    ("behaviors", ArrayType(BEHAVIOR)))
 ACCESS_GRANTS = _s(("username", S), ("kind", S), ("grant_id", S), ("account_id", S),
                    ("status", S), ("created_at", TS))
+DATABASE_HOSTS = _s(("line_no", L), ("db_name", S), ("db_host", S))
+DATABASE_DUMPS = _s(("key", S), ("size", L), ("last_modified", TS))
+RESTORE_TARGETS = _s(("line_no", L), ("source_resource", S), ("dst_resource", S))
+ENCRYPTION_KEYS = _s(("key_arn", S), ("key_manager", S))
 
 TABLES = {
     "object_events": OBJECT_EVENTS,
@@ -61,6 +65,10 @@ TABLES = {
     "inventory": INVENTORY,
     "distributions": DISTRIBUTIONS,
     "access_grants": ACCESS_GRANTS,
+    "database_hosts": DATABASE_HOSTS,
+    "database_dumps": DATABASE_DUMPS,
+    "restore_targets": RESTORE_TARGETS,
+    "encryption_keys": ENCRYPTION_KEYS,
 }
 
 # Notification event as JSON: camel-case names, all text. Matching is by exact name.
