@@ -171,18 +171,19 @@ def names_in_keys(keys: DataFrame, control: DataFrame) -> DataFrame:
     pieces = (named.withColumn("_size", size).withColumn("_text", F.explode(F.array("db_name", "_host")))
               .filter(F.length("_text") >= F.col("_size"))
               .select("db_name", "db_host", "_host", "_size", F.explode(_pieces("_text", F.col("_size"))).alias("_piece")))
-    used = pieces.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
-    index = (pieces.join(used, "_piece").groupBy("db_name", "db_host", "_host")
-             .agg(F.min(F.struct("_n", "_piece", "_size")).alias("_p")).select("db_name", "db_host", "_host", "_p._piece", "_p._size"))
-    sizes = sorted(r[0] for r in named.select(size).distinct().collect())  # eight at most
-    cut = F.flatten(F.array(*[_pieces("key", F.lit(n)) for n in sizes])) if sizes else F.array().cast("array<string>")
+    shared_by = F.count(F.lit(1)).over(Window.partitionBy("_piece"))
+    index = (pieces.withColumn("_n", shared_by).groupBy("db_name", "db_host", "_host")
+             .agg(F.min(F.struct("_n", "_piece")).alias("_p")).select("db_name", "db_host", "_host", "_p._piece"))
+    # One row: the lengths in use, and whether a database has neither name nor host (names are unique).
+    used = control.agg(F.collect_set(F.when(longest > 0, size)).alias("sizes"), F.max(longest == 0).alias("unnamed")).first()
+    cut = F.flatten(F.array(*[_pieces("key", F.lit(n)) for n in sorted(used["sizes"])], F.array().cast("array<string>")))
     found = (keys.withColumn("_piece", F.explode(cut)).join(index, "_piece")
              .filter(F.col("key").contains(F.col("db_name")) & F.col("key").contains(F.col("_host"))))
     columns = [*keys.columns, "db_name", "db_host"]
-    # Names are unique, so this is one row at most.
-    if not control.filter((F.col("db_name") == "") & (F.col("_host") == "")).isEmpty():
-        found = found.select(*columns).unionByName(keys.withColumn("db_name", F.lit("")).withColumn("db_host", F.lit("")))
-    return found.select(*columns).distinct()
+    found = found.select(*columns)
+    if used["unnamed"]:
+        found = found.unionByName(keys.withColumn("db_name", F.lit("")).withColumn("db_host", F.lit("")))
+    return found.distinct()
 
 
 def _pieces(text: str, size: Column) -> Column:
@@ -198,7 +199,7 @@ def match_backup_keys(versions: DataFrame, dbs: DataFrame) -> DataFrame:
     ``dbs`` holds ``db_name, db_host`` and a ``position`` giving list order; a
     repeated name keeps its last row.
     """
-    return names_in_keys(decode_keys(versions).select(*OBJECT), latest_control(dbs))
+    return names_in_keys(decode_keys(versions).select(*OBJECT).distinct(), latest_control(dbs))
 
 
 def database_restore_plan(dumps: DataFrame, dbs: DataFrame) -> DataFrame:

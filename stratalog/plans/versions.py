@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,8 +122,10 @@ DEFAULT_DUMP_CONTROL = (("quartz", "users"), ("report", "final"), ("obj-1", "202
 
 def match_backup_keys(spark: SparkSession, tables_dir: str, dbs=DEFAULT_DUMP_CONTROL) -> DataFrame:
     """Listing objects that are dumps of the databases in ``dbs`` (name, host) rows."""
-    control = spark.createDataFrame([(n, h, i) for i, (n, h) in enumerate(dbs)],
-                                    "db_name string, db_host string, position int")
+    # An Arrow table this small stays with the plan, so no task has to build the list.
+    control = spark.createDataFrame(pa.table({
+        "db_name": pa.array([n for n, _ in dbs], pa.string()), "db_host": pa.array([h for _, h in dbs], pa.string()),
+        "position": pa.array(range(len(dbs)), pa.int64())}))
     return V.match_backup_keys(_versions(spark, tables_dir), control)
 
 
