@@ -144,6 +144,20 @@ def test_urls(spark):
     got = url_filter.judge_urls(pages, ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in got] == [*cases.values(), (None, "allow")]
     assert (got[0].host, got[0].path, got[-1].host, got[-1].path) == ("a.example.net", "/en/1", "", "")
+    assert url_filter.judge_urls(pages.limit(0), ["net/"], []).count() == 0
+
+
+def test_results_follow_the_vocabulary_table(spark):
+    table = spark.createDataFrame([("Ham", 40), ("ham", 30), ("eggs", 60), ("toast", 20), ("spam", 100), (None, 100), ("", 100), ("x", 0)],
+                                  "term string, points int")
+    terms = url_filter.terms_of(table)
+    assert terms == {"ham": 40, "eggs": 60, "toast": 20, "spam": 100}
+    cases = {"http://a/ham/ham": "allow", "http://a/HAM-eggs": "block", "http://a/ham-toast": "allow", "http://a/spam": "block",
+             "http://a/spams": "allow", "http://porn.com/": "allow"}
+    pages = spark.createDataFrame([*enumerate(cases)], "page_id long, url string")
+    for chosen, expected in ((terms, [*cases.values()]), ({}, ["allow"] * len(cases))):
+        got = url_filter.judge_urls(pages, [], [], chosen).orderBy("page_id").collect()
+        assert [r.verdict for r in got] == expected
 
 
 def test_pieces_are_the_librarys_and_decode_without_loss(spark, documents):
