@@ -135,7 +135,7 @@ def merge_words(model: PieceModel, symbols: np.ndarray, keys: np.ndarray,
     """
     n, m = symbols.shape
     done, sizes, words = symbols.copy(), np.full(n, m), np.arange(n)
-    starts = np.tile(np.arange(m + 1), (n, 1))
+    starts = np.tile(np.arange(m + 1, dtype=np.int16), (n, 1))
     offers = _offers(model, symbols[:, :-1].ravel(), symbols[:, 1:].ravel(),
                      [starts[:, i:m - 1 + i].ravel() for i in range(3)], np.repeat(keys, m - 1), dropout).reshape(n, m - 1)
     while m > 1:
@@ -147,8 +147,8 @@ def merge_words(model: PieceModel, symbols: np.ndarray, keys: np.ndarray,
         if not len(words):
             break
         own, at, m = np.arange(len(words)), best[:, None], m - 1
-        symbols, starts = (np.take_along_axis(x, (i := np.arange(x.shape[1] - 1)) + (i > at), 1) for x in (symbols, starts))
-        offers = np.take_along_axis(offers, (i := np.arange(m - 1)) + (i >= at), 1)
+        symbols, starts, offers = (x[np.arange(x.shape[1]) != gone].reshape(len(x), -1)
+                                   for x, gone in ((symbols, at + 1), (starts, at + 1), (offers, at)))
         symbols[own, best] = offer & ((1 << _ID_BITS) - 1)
         for left in (best - 1, best):
             row = np.flatnonzero((left >= 0) & (left < m - 1))
@@ -241,7 +241,10 @@ def encode_texts(model: PieceModel, column: pa.Array, keys: np.ndarray, seed: in
     number = np.arange(len(start)) - np.searchsorted(start, first)[text]
     place = mix(keys[text] + mix(number.astype(np.uint64) + np.uint64(seed))) if dropout > 0 else np.zeros(1, np.uint64)
     word_keys = segment_hashes(codes.astype(np.uint64), start, start + length) ^ mix(place + mix(np.uint64([seed])))
-    _, example, word = np.unique(word_keys, return_index=True, return_inverse=True)
+    if dropout > 0:
+        example = word = np.arange(len(start))
+    else:
+        _, example, word = np.unique(word_keys, return_index=True, return_inverse=True)
 
     known = dict(zip(model.pairs.tolist(), model.merges.tolist(), strict=True)) if (length > SHORT_WORD).any() else {}
     known.pop(-1, None)
